@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.operators.joins import join_null_safe
+
 
 def term_counts(terms: DataFrame, term: str = "word") -> DataFrame:
     """``term, n, posts``: occurrences of each term and posts containing it.
@@ -57,7 +59,7 @@ def group_tfidf(counts: DataFrame, doc: str, term: str = "word") -> DataFrame:
     totals = counts.groupBy(doc).agg(F.sum("n").alias("_total"))
     n_docs = totals.select(F.count(F.lit(1))).scalar()
     with_df = counts.withColumn("_df", F.count(F.lit(1)).over(Window.partitionBy(term)))
-    joined = with_df.join(totals, with_df[doc].eqNullSafe(totals[doc])).drop(totals[doc])
+    joined = join_null_safe(with_df, totals, doc)
     tf = F.col("n") / F.col("_total")
     idf = F.log(n_docs.cast("double") / F.col("_df"))
     return joined.select(doc, term, F.col("n").cast("bigint").alias("n"),
@@ -106,7 +108,7 @@ def word_cloud_terms(tokens: DataFrame, max_words: int = 80, min_freq: int = 3,
     """
     counts = term_counts_by(tokens, ["label"], term)
     top = counts.groupBy("label").agg(F.max("n").alias("_max"))
-    joined = counts.join(top, counts["label"].eqNullSafe(top["label"])).drop(top["label"])
+    joined = join_null_safe(counts, top, "label")
     kept = joined.where((F.col("n") >= min_freq) | (F.col("_max") < min_freq))
     w = Window.partitionBy("label").orderBy(F.desc("n"), F.asc(term))
     placed = kept.withColumn("position", F.row_number().over(w))
