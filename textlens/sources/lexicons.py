@@ -1,0 +1,30 @@
+"""Loading word lists: stop words and the three sentiment lexicons.
+
+Lexicons are tables the user supplies (Parquet, CSV or any DataFrame); none is
+bundled. Each loader selects and types the columns the jobs use, so any source
+with those columns works.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Column layout of each kind of word list.
+LEXICON_COLUMNS = {
+    "stop_words": (("word", "string"), ("lexicon", "string")),
+    "scored": (("word", "string"), ("value", "int")),
+    "polarity": (("word", "string"), ("sentiment", "string")),
+    "emotion": (("word", "string"), ("sentiment", "string")),
+}
+
+
+def as_lexicon(df: DataFrame, kind: str) -> DataFrame:
+    """Select and cast the columns of a ``kind`` word list."""
+    cols = LEXICON_COLUMNS[kind]
+    return df.select(*[F.col(name).cast(t).alias(name) for name, t in cols])
+
+
+def dedupe_lexicon(df: DataFrame, columns=("word", "sentiment")) -> DataFrame:
+    """Distinct (word, category) pairs, so a repeated entry cannot count twice."""
+    return df.select(*columns).distinct()
