@@ -108,7 +108,7 @@ def log_afinn_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _EMO = ops.EMOTIONS
-_FEATURES_CTE = f"""{TOKENS_CTE_SQL},
+FEATURES_CTE_SQL = f"""{TOKENS_CTE_SQL},
 ws AS (SELECT word, sum(value) AS v, count(*) AS h FROM word_scores GROUP BY word),
 pw AS (SELECT DISTINCT word, sentiment FROM polarity_words),
 ew AS (SELECT DISTINCT word, sentiment FROM emotion_words),
@@ -128,7 +128,7 @@ features AS (
        LEFT JOIN feat_e USING (post_id)
 )"""
 
-POST_SENTIMENT_FEATURES_SQL = f"WITH {_FEATURES_CTE} SELECT * FROM features"
+POST_SENTIMENT_FEATURES_SQL = f"WITH {FEATURES_CTE_SQL} SELECT * FROM features"
 
 LEXICON_ENTRIES_SQL = """
 SELECT DISTINCT 'scored' AS lexicon, word, NULL::VARCHAR AS category, value::INTEGER AS value
@@ -170,7 +170,7 @@ FROM c"""
 
 
 def _mean_sql(value: str, name: str) -> str:
-    return f"""WITH {_FEATURES_CTE},
+    return f"""WITH {FEATURES_CTE_SQL},
 m AS (SELECT label, count(*) AS posts, avg({value}) AS {name} FROM features GROUP BY label)
 SELECT label, posts, {name}, rank() OVER (ORDER BY {name})::INTEGER AS position FROM m"""
 
@@ -183,7 +183,7 @@ def _emotion_long_sql(emotions, value_name: str) -> str:
     parts = " UNION ALL ".join(
         f"SELECT label, '{e}' AS emotion, avg(nrc_{e}) AS {value_name} FROM features GROUP BY label"
         for e in emotions)
-    return f"WITH {_FEATURES_CTE}, long AS ({parts})"
+    return f"WITH {FEATURES_CTE_SQL}, long AS ({parts})"
 
 
 EMOTION_PROFILE_BY_LABEL_SQL = _emotion_long_sql(("anger", "fear", "joy", "sadness"),
@@ -194,7 +194,7 @@ SELECT label, emotion, mean_count,
 EMOTION_HEATMAP_BY_LABEL_SQL = _emotion_long_sql(("anger", "fear", "sadness", "joy", "trust"),
                                                  "value") + " SELECT * FROM long"
 
-_BOX_CTE = f"""{_FEATURES_CTE},
+_BOX_CTE = f"""{FEATURES_CTE_SQL},
 q AS (SELECT label, count(*) AS posts, quantile_cont(log_afinn, 0.25) AS q1,
              quantile_cont(log_afinn, 0.5) AS median, quantile_cont(log_afinn, 0.75) AS q3
       FROM features GROUP BY label),
@@ -215,7 +215,7 @@ LOG_AFINN_OUTLIERS_SQL = f"""WITH {_BOX_CTE}
 SELECT post_id, label, log_afinn, CASE WHEN log_afinn < lo THEN 'low' ELSE 'high' END AS side
 FROM j WHERE outside"""
 
-AFINN_HISTOGRAM_SQL = f"""WITH {_FEATURES_CTE},
+AFINN_HISTOGRAM_SQL = f"""WITH {FEATURES_CTE_SQL},
 r AS (SELECT min(afinn_score)::DOUBLE AS lo, max(afinn_score)::DOUBLE AS hi FROM features),
 p AS (SELECT lo, hi, CASE WHEN hi > lo THEN 40 ELSE 1 END AS nb, (hi - lo) / 39 AS w FROM r),
 b AS (SELECT label, CASE WHEN hi > lo THEN ceil((afinn_score - lo) / w - 0.5) ELSE 0 END::INTEGER AS bin
@@ -232,7 +232,7 @@ def _band_sql(value: str) -> str:
     from textlens.functions.text import BAND_EDGES, BAND_LABELS
     whens = " ".join(f"WHEN {value} <= {e} THEN {i}" for i, e in enumerate(BAND_EDGES, 1))
     labels = ", ".join(f"'{s}'" for s in BAND_LABELS)
-    return f"""WITH {_FEATURES_CTE},
+    return f"""WITH {FEATURES_CTE_SQL},
 b AS (SELECT label, CASE {whens} ELSE {len(BAND_EDGES) + 1} END AS band_index FROM features)
 SELECT label, band_index::INTEGER AS band_index, [{labels}][band_index] AS band,
        count(*) AS posts
