@@ -5,6 +5,12 @@ planner broadcasts (the stop list is a small, fixed table; Spark checks its
 size against ``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution
 re-checks it at run time). Tokens of one post are produced in the task that
 reads the post, so tokenization never shuffles.
+
+The cleaned text is produced by a one-row generator. Without it the optimizer
+pushes the length filter below the projection and substitutes the whole
+five-pattern cleaning chain into every reference the filter makes, so each
+post would be cleaned five or six times, and in the scan stage rather than
+after any repartitioning. A filter on a generator's output stays above it.
 """
 
 from __future__ import annotations
@@ -25,11 +31,17 @@ def as_posts(df: DataFrame, id_col: str = "post_id", text_col: str = "statement"
                      F.col(label_col).cast("string").alias("status"))
 
 
+def _cleaned_once(posts: DataFrame, *keep: str) -> DataFrame:
+    """``*keep, text, word_count``, cleaning each statement exactly once."""
+    once = F.inline(F.array(F.struct(clean_text("statement").alias("text"))))
+    cleaned = posts.select(*keep, once)
+    return cleaned.withColumn("word_count", word_count("text"))
+
+
 def with_clean_text(posts: DataFrame) -> DataFrame:
     """``post_id, label, text, word_count`` for every post (nothing dropped)."""
-    cleaned = posts.select("post_id", F.col("status").alias("label"),
-                           clean_text("statement").alias("text"))
-    return cleaned.withColumn("word_count", word_count("text"))
+    return _cleaned_once(posts.withColumnRenamed("status", "label"),
+                         "post_id", "label", "statement").drop("statement")
 
 
 def survives(min_words: int = MIN_POST_WORDS):
@@ -52,13 +64,12 @@ def rejected_posts(posts: DataFrame, min_words: int = MIN_POST_WORDS) -> DataFra
     ``reason`` is ``null`` (no statement), ``empty`` (nothing left after
     cleaning) or ``short`` (fewer than ``min_words`` words).
     """
-    text = clean_text("statement")
-    wc = word_count(text)
     reason = (F.when(F.col("statement").isNull(), F.lit("null"))
-              .when(text == "", F.lit("empty"))
-              .when(wc < min_words, F.lit("short")))
-    return (posts.select("post_id", "statement", "status", reason.alias("reason"),
-                         wc.alias("word_count"))
+              .when(F.col("text") == "", F.lit("empty"))
+              .when(F.col("word_count") < min_words, F.lit("short")))
+    cleaned = _cleaned_once(posts, "post_id", "statement", "status")
+    return (cleaned.select("post_id", "statement", "status", reason.alias("reason"),
+                           "word_count")
             .where(F.col("reason").isNotNull()))
 
 
