@@ -24,6 +24,28 @@ def mean_by_label(features: DataFrame, value: str, name: str) -> DataFrame:
                             F.rank().over(Window.orderBy(F.asc(name))).cast("int"))
 
 
+def length_profile(clean: DataFrame, length: str = "word_count", by: str = "label") -> DataFrame:
+    """``by, posts, mean_words, q1, median, q3, min_words, max_words``: how long
+    the posts of each group are.
+
+    Quartiles are exact and interpolate linearly between order statistics.
+    Lengths are first counted per (group, length), so each group's quartiles
+    come from a table with one row per distinct length, which stays small
+    however many posts a group holds.
+    """
+    hist = clean.groupBy(by, length).agg(F.count(F.lit(1)).alias("_n"))
+    v = F.col(length)
+    stats = hist.groupBy(by).agg(
+        F.sum("_n").alias("posts"),
+        (F.sum(v * F.col("_n")) / F.sum("_n")).alias("mean_words"),
+        F.percentile(v, [0.25, 0.5, 0.75], F.col("_n")).alias("_q"),
+        F.min(v).alias("min_words"), F.max(v).alias("max_words"))
+    return stats.select(by, F.col("posts").cast("bigint"), F.col("mean_words").cast("double"),
+                        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+                        F.col("_q")[2].alias("q3"), F.col("min_words").cast("int"),
+                        F.col("max_words").cast("int"))
+
+
 def emotion_means(features: DataFrame, emotions, value_name: str = "mean_count") -> DataFrame:
     """Long form ``label, emotion, <value_name>``: mean of each ``nrc_`` column."""
     means = features.groupBy("label").agg(
@@ -41,32 +63,36 @@ def emotion_profile(features: DataFrame, emotions=("anger", "fear", "joy", "sadn
 def box_stats(df: DataFrame, value: str, by: str = "label") -> tuple[DataFrame, DataFrame]:
     """Box-plot statistics per group, and the outlier rows.
 
-    Quartiles interpolate linearly between order statistics (Spark's exact
-    ``percentile``, which keeps a count per distinct value, so memory grows
-    with distinct scores rather than rows). Outliers lie strictly beyond 1.5
-    IQR from the box; whiskers reach the most extreme non-outliers and never
-    end inside the box.
+    Quartiles interpolate linearly between order statistics. Values are first
+    counted per (group, value); quartiles, whiskers and outlier counts all come
+    from that table, which has one row per distinct value, not per row, so the
+    statistics never join the full table back to its group. Sentiment sums are
+    integers, so that table stays small at any scale. Outliers lie strictly
+    beyond 1.5 IQR from the box; whiskers reach the most extreme non-outliers
+    and never end inside the box. Only the outlier listing reads the rows
+    again, against the per-group fences (one row per group).
     """
-    q = df.groupBy(by).agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"))
+    hist = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("_n"))
+    q = hist.groupBy(by).agg(
+        F.sum("_n").alias("posts"),
+        F.percentile(value, [0.25, 0.5, 0.75], F.col("_n")).alias("_q"))
     q = q.select(by, "posts", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    fenced = join_null_safe(df, q.select(by, "_lo", "_hi"), by)
+    fences = q.select(by, "_lo", "_hi")
     v = F.col(value)
     outside = (v < F.col("_lo")) | (v > F.col("_hi"))
-    edges = fenced.groupBy(by).agg(
+    edges = join_null_safe(hist, fences, by).groupBy(by).agg(
         F.min(F.when(~outside, v)).alias("_min_in"),
         F.max(F.when(~outside, v)).alias("_max_in"),
-        F.count_if(outside).alias("outliers"))
+        F.sum(F.when(outside, F.col("_n")).otherwise(F.lit(0))).alias("outliers"))
     stats = join_null_safe(q, edges, by).select(
-        by, "posts", "q1", "median", "q3",
+        by, F.col("posts").cast("bigint"), "q1", "median", "q3",
         F.least("q1", "_min_in").alias("lower_whisker"),
         F.greatest("q3", "_max_in").alias("upper_whisker"),
         F.col("outliers").cast("bigint"))
-    outliers = fenced.where(outside).select(
+    outliers = join_null_safe(df, fences, by).where(outside).select(
         "post_id", by, value, F.when(v < F.col("_lo"), "low").otherwise("high").alias("side"))
     return stats, outliers
 

@@ -7,16 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from textlens.session import write_table
 from textlens.sources.csv import read_posts_csv
 
-# The posts table with the CSV reader's trimming and missing-value rule applied.
-INGEST_POSTS_CSV_SQL = """
-WITH t AS (
-  SELECT post_id, regexp_replace(statement, '^[ \\t]+|[ \\t]+$', '', 'g') AS s,
-         regexp_replace(status, '^[ \\t]+|[ \\t]+$', '', 'g') AS l
-  FROM posts)
-SELECT post_id, CASE WHEN s IN ('', 'NA') THEN NULL ELSE s END AS statement,
-       CASE WHEN l IN ('', 'NA') THEN NULL ELSE l END AS status
-FROM t"""
-
 
 def ingest_posts_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read the export with a declared schema and write it as the posts table."""

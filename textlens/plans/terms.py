@@ -41,6 +41,12 @@ def distinctive_words_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.distinctive_terms(tokens(spark, data_dir), DISTINCTIVE_K, "word")
 
 
+def distinctive_bigrams_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each label's ten highest TF-IDF word pairs, each label one document: the
+    phrases, rather than single words, that set a label apart."""
+    return ops.distinctive_terms(bigrams(spark, data_dir), DISTINCTIVE_K, "bigram")
+
+
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_terms(tokens(spark, data_dir), TOP_WORDS_K, "word")
 
@@ -77,24 +83,36 @@ SELECT label, word, count(*) AS n FROM tokens GROUP BY label, word"""
 POST_WORD_COUNTS_SQL = f"""WITH {TOKENS_CTE_SQL}
 SELECT post_id, word, count(*) AS n FROM tokens GROUP BY post_id, word"""
 
-_LABEL_TFIDF_CTE = f"""{TOKENS_CTE_SQL},
-lw AS (SELECT label, word, count(*) AS n FROM tokens GROUP BY label, word),
+
+def _label_tfidf_cte(cte: str, table: str, term: str) -> str:
+    return f"""{cte},
+lw AS (SELECT label, {term}, count(*) AS n FROM {table} GROUP BY label, {term}),
 tot AS (SELECT label, sum(n) AS total FROM lw GROUP BY label),
 nd AS (SELECT count(*) AS n_docs FROM tot),
-dfw AS (SELECT word, count(*) AS df FROM lw GROUP BY word),
+dfw AS (SELECT {term}, count(*) AS df FROM lw GROUP BY {term}),
 tfidf AS (
-  SELECT lw.label, lw.word, lw.n, lw.n / tot.total AS tf,
+  SELECT lw.label, lw.{term}, lw.n, lw.n / tot.total AS tf,
          ln(nd.n_docs / dfw.df) AS idf, (lw.n / tot.total) * ln(nd.n_docs / dfw.df) AS tf_idf
   FROM lw JOIN tot ON lw.label IS NOT DISTINCT FROM tot.label
-          JOIN dfw ON lw.word = dfw.word, nd
+          JOIN dfw ON lw.{term} = dfw.{term}, nd
 )"""
 
-LABEL_WORD_TFIDF_SQL = f"WITH {_LABEL_TFIDF_CTE} SELECT * FROM tfidf"
 
-DISTINCTIVE_WORDS_BY_LABEL_SQL = f"""WITH {_LABEL_TFIDF_CTE},
+def _distinctive_terms_sql(cte: str, k: int) -> str:
+    return f"""WITH {cte},
 ranked AS (SELECT *, rank() OVER (PARTITION BY label ORDER BY tf_idf DESC)::INTEGER AS rank
            FROM tfidf)
-SELECT * FROM ranked WHERE rank <= {DISTINCTIVE_K}"""
+SELECT * FROM ranked WHERE rank <= {k}"""
+
+
+_LABEL_TFIDF_CTE = _label_tfidf_cte(TOKENS_CTE_SQL, "tokens", "word")
+
+LABEL_WORD_TFIDF_SQL = f"WITH {_LABEL_TFIDF_CTE} SELECT * FROM tfidf"
+
+DISTINCTIVE_WORDS_BY_LABEL_SQL = _distinctive_terms_sql(_LABEL_TFIDF_CTE, DISTINCTIVE_K)
+
+DISTINCTIVE_BIGRAMS_BY_LABEL_SQL = _distinctive_terms_sql(
+    _label_tfidf_cte(BIGRAMS_CTE_SQL, "bigrams", "bigram"), DISTINCTIVE_K)
 
 
 def _top_terms_sql(cte: str, table: str, term: str, k: int) -> str:

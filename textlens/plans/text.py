@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.functions.text import NOISE_WORDS
+from textlens.operators import profiles
 from textlens.operators import text as ops
 from textlens.session import write_table
 from textlens.sources.tables import read_posts, read_stop_words
@@ -120,3 +121,18 @@ def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bigrams table: ``post_id, position, label, bigram``."""
     return write_table(bigrams(spark, data_dir), "bigrams")
+
+
+def post_length_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each label's surviving posts are, in cleaned words: count, mean,
+    quartiles and range. Length is one of the classifiers' predictors."""
+    return profiles.length_profile(ops.clean_posts(read_posts(spark, data_dir)))
+
+
+POST_LENGTH_BY_LABEL_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT label, count(*) AS posts, avg(word_count)::DOUBLE AS mean_words,
+       quantile_cont(word_count, 0.25)::DOUBLE AS q1,
+       quantile_cont(word_count, 0.5)::DOUBLE AS median,
+       quantile_cont(word_count, 0.75)::DOUBLE AS q3,
+       min(word_count)::INTEGER AS min_words, max(word_count)::INTEGER AS max_words
+FROM clean GROUP BY label"""
