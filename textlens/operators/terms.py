@@ -54,16 +54,18 @@ def group_tfidf(counts: DataFrame, doc: str, term: str = "word") -> DataFrame:
     tf = n / document total, idf = ln(N / df) with N documents in the table and
     df documents using the term. Document totals are one row per document and
     are joined back (adaptive execution broadcasts them when small); df comes
-    from a window per term, whose rows are at most one per document.
+    from a window per term, whose rows are at most one per document. idf is
+    computed once per row before tf_idf reuses it, so N is counted once.
     """
     totals = counts.groupBy(doc).agg(F.sum("n").alias("_total"))
     n_docs = totals.select(F.count(F.lit(1))).scalar()
     with_df = counts.withColumn("_df", F.count(F.lit(1)).over(Window.partitionBy(term)))
-    joined = join_null_safe(with_df, totals, doc)
+    with_idf = with_df.select(doc, term, "n", F.log(n_docs.cast("double") / F.col("_df"))
+                              .alias("idf"))
+    joined = join_null_safe(with_idf, totals, doc)
     tf = F.col("n") / F.col("_total")
-    idf = F.log(n_docs.cast("double") / F.col("_df"))
-    return joined.select(doc, term, F.col("n").cast("bigint").alias("n"),
-                         tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tf_idf"))
+    return joined.select(doc, term, F.col("n").cast("bigint").alias("n"), tf.alias("tf"),
+                         "idf", (tf * F.col("idf")).alias("tf_idf"))
 
 
 def label_tfidf(tokens: DataFrame, term: str = "word") -> DataFrame:
@@ -90,13 +92,13 @@ def post_tfidf(terms: DataFrame, vocabulary: DataFrame, term: str = "word") -> D
     counts = post_term_counts(kept, term)
     per_post = Window.partitionBy("post_id")
     counts = counts.withColumn("_total", F.sum("n").over(per_post))
-    doc_freq = counts.groupBy(term).agg(F.count(F.lit(1)).alias("_df"))
     n_docs = counts.select(F.count_distinct("post_id")).scalar()
-    joined = counts.join(doc_freq, term)
+    idf = counts.groupBy(term).agg(F.count(F.lit(1)).alias("_df")).select(
+        term, F.log(n_docs.cast("double") / F.col("_df")).alias("idf"))
+    joined = counts.join(idf, term)
     tf = F.col("n") / F.col("_total")
-    idf = F.log(n_docs.cast("double") / F.col("_df"))
     return joined.select("post_id", term, F.col("n").cast("bigint").alias("n"),
-                         tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tf_idf"))
+                         tf.alias("tf"), "idf", (tf * F.col("idf")).alias("tf_idf"))
 
 
 def word_cloud_terms(tokens: DataFrame, max_words: int = 80, min_freq: int = 3,
