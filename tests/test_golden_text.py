@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from textlens.functions.text import strip_mentions_hashtags
 from textlens.operators import profiles, sentiment, terms, text
 
 STOP = ["a", "again", "and", "is", "it", "the", "what", "with"]
@@ -155,3 +156,13 @@ def test_word_cloud_falls_back_below_min_freq(corpus):
     assert rows[("low", 1)] == ("attack", 2)
     assert rows[("low", 2)] == ("panic", 2)
     assert rows[("high", 1)] == ("caf", 1)
+
+
+def test_one_pass_mentions_and_tags_equal_two_passes(spark):
+    # Made-up strings where signs touch each other, words and non-ASCII letters.
+    texts = ["#@abc", "@#abc", "a@b#c", "#ab@cd", "@foo#bar", "x#y@z w", "@@a", "##a",
+             "a#", "@", "é@ü#ß end", "@_x#1 #-y", "mail@host.com #tag!", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    two = F.regexp_replace(F.regexp_replace("s", r"(?U)@\w+", " "), r"(?U)#\w+", " ")
+    rows = df.select(two.alias("two"), strip_mentions_hashtags("s").alias("one")).collect()
+    assert [r.one for r in rows] == [r.two for r in rows]

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 # Patterns blanked out of lower-cased text, in this order.
 URL_PATTERN = r"(?U)http\S+|www\S+"
-MENTION_PATTERN = r"(?U)@\w+"
-HASHTAG_PATTERN = r"(?U)#\w+"
+# One pass blanks both @names and #tags. Neither sign is a word character, so
+# no match can contain or create another and this equals blanking @names first
+# and #tags second.
+MENTION_OR_HASHTAG_PATTERN = r"(?U)[@#]\w+"
 NON_LETTER_PATTERN = r"(?U)[^a-z\s']"
 SPACE_RUN_PATTERN = r"(?U)\s+"
 
@@ -49,9 +51,8 @@ def strip_urls(c: Column | str) -> Column:
 
 
 def strip_mentions_hashtags(c: Column | str) -> Column:
-    """Blank ``@name`` and then ``#tag``."""
-    return F.regexp_replace(F.regexp_replace(_as_col(c), MENTION_PATTERN, " "),
-                            HASHTAG_PATTERN, " ")
+    """Blank ``@name`` and ``#tag`` runs."""
+    return F.regexp_replace(_as_col(c), MENTION_OR_HASHTAG_PATTERN, " ")
 
 
 def keep_letters(c: Column | str) -> Column:
