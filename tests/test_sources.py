@@ -37,3 +37,8 @@ def test_round_trip_keeps_text(spark):
     assert got == {1: ('he said "hi", then\nleft', "Normal"), 2: (None, None),
                    3: ("café NA", None), 4: (None, "Stress"), 5: ("ends with \\", "Bipolar"),
                    6: (None, "Anxiety")}
+
+
+def test_blanks_before_a_final_newline_stay(spark, tmp_path):
+    (tmp_path / "posts.csv").write_text('"",statement,status\n1,"  hello  \n",Normal\n')
+    assert read_posts_csv(spark, str(tmp_path)).first()["statement"] == "hello  \n"

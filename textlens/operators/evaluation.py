@@ -75,7 +75,7 @@ def model_totals(counts: DataFrame) -> DataFrame:
     return m.groupBy("model").agg(
         F.sum("pred_total").cast("bigint").alias("n"),
         F.sum("tp").cast("bigint").alias("correct"),
-        F.sum(F.col("pred_total") * F.col("actual_total")).cast("double").alias("_pp"),
+        F.sum(F.col("pred_total").cast("double") * F.col("actual_total")).alias("_pp"),
         F.max("actual_total").cast("bigint").alias("nir_count"),
         F.count(F.lit(1)).alias("k"),
     ).withColumn("pe", F.try_divide(F.col("_pp"), F.col("n").cast("double") * F.col("n")))

@@ -24,7 +24,7 @@ POSTS_CSV_SCHEMA = T.StructType([
 
 # Values read as missing once trimmed.
 MISSING_VALUES = ("", "NA")
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
+_EDGE_BLANKS = r"\A[ \t]+|[ \t]+\z"
 
 
 def _clean_field(c: Column) -> Column:
