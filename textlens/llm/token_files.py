@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -44,6 +45,13 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.folds_case = '"Lowercase"' in definition
+        self.model = self.tokenizer.model
+
+    def _ids(self, word: bytes) -> list[int]:
+        """A word's ids; lower-case ASCII letters need no normalizing or cutting."""
+        if self.folds_case and word.isalpha() and word.islower():
+            return [token.id for token in self.model.tokenize(word.decode())]
+        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a text; a null text has none."""
@@ -55,11 +63,20 @@ class WordEncoder:
         words = data.split()
         for word in set(words):
             if word not in self.cache:
-                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                if word[-1:] in b".," and word[:-1].isalpha():
+                    ids = self._ids(word[:-1]) + self._ids(word[-1:])
+                else:
+                    ids = self._ids(word)
                 self.cache[word] = np.array(ids, self.dtype).tobytes()
         return b"".join(map(self.cache.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, dtype: np.dtype) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that they share its words."""
+    return WordEncoder(definition, dtype)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> DataFrame:
     """Encode ``docs`` (``doc_id, text``) into shards under ``folder``, in order of ``doc_id``.
 
@@ -81,7 +98,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         if first is None:
             return
         dtype = np.dtype(f"<u{width}")
-        encoder, end = WordEncoder(definition.value, dtype), np.array([end_id], dtype).tobytes()
+        encoder, end = _encoder(definition.value, dtype), np.array([end_id], dtype).tobytes()
         lengths, ids = [], []
         with new_file(folder, ".bin") as (name, out):
             for batch in chain([first], batches):
