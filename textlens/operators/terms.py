@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.operators.joins import join_null_safe
+from textlens.session import write_table
 
 
 def term_counts(terms: DataFrame, term: str = "word") -> DataFrame:
@@ -86,9 +87,11 @@ def post_tfidf(terms: DataFrame, vocabulary: DataFrame, term: str = "word") -> D
 
     ``terms`` are occurrences ``post_id, term``; ``vocabulary`` has a ``term``
     column. Totals, N and df are all taken after the restriction, so tf sums to
-    1 per post. One row per (post, term) with n >= 1.
+    1 per post. One row per (post, term) with n >= 1. The vocabulary is written
+    first: Spark then knows its size and drops other terms without a shuffle.
     """
-    kept = terms.join(vocabulary.select(term).distinct(), term, "left_semi")
+    words = write_table(vocabulary.select(term).distinct(), "vocabulary")
+    kept = terms.join(words, term, "left_semi")
     counts = post_term_counts(kept, term)
     per_post = Window.partitionBy("post_id")
     counts = counts.withColumn("_total", F.sum("n").over(per_post))
