@@ -43,10 +43,12 @@ TEMPLATES = {
     "reserved": ["All rights reserved.", "Copyright. All rights reserved.",
                  "No part of this publication may be reproduced without prior written permission."]}
 FEATURES = 1 << 15
-#: The unknown class is learned from at most so many paragraphs, drawn by hash;
-#: a fifth of them sets how sure a prediction must be.
+#: The unknown class is learned from about so many different paragraphs at most,
+#: drawn by hash; a fifth of them sets how sure a prediction must be.
 FIT_PARAGRAPHS = 20_000
 MAX_FALSE_SHARE = 0.001
+#: The fit ends when a step lowers the loss by less than this share.
+FIT_TOLERANCE = 1e-4
 #: Share of a template's words, by occurrence in the paragraph, that confirms it.
 MIN_TEMPLATE_SHARE = 0.7
 #: Words that keep a paragraph out of the examples of the unknown class.
@@ -73,7 +75,7 @@ def paragraphs_of(docs: DataFrame) -> DataFrame:
     return lines.where(F.length(F.translate("text", " " + BREAKS, "")) > 0)
 
 
-def _examples(spark: SparkSession, paragraphs: DataFrame) -> DataFrame:
+def _examples(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Labelled word lists: templates whole and with any one word left out, and others."""
     rows = [(k, text) for k, family in enumerate(sorted(TEMPLATES), 1) for text in TEMPLATES[family]]
     known = spark.createDataFrame(rows, "label int, text string").select(
@@ -83,8 +85,10 @@ def _examples(spark: SparkSession, paragraphs: DataFrame) -> DataFrame:
         "label", F.filter("words", lambda w, at: at != F.col("hole")).alias("words"),
         F.lit(False).alias("held_out"))
     order = F.xxhash64("text")
-    others = (paragraphs.where(~F.col("text").rlike(LICENCE_WORDS)).select("text", order.alias("order"))
-              .orderBy("order", "text").limit(FIT_PARAGRAPHS))
+    n_lines = docs.agg(F.sum(F.length("text") - F.length(F.translate("text", "\n", "")) + 1)).first()[0]
+    drawn = F.pmod(order, F.lit((n_lines or 0) // FIT_PARAGRAPHS + 1)) == 0
+    others = (paragraphs_of(docs).where(drawn & ~F.col("text").rlike(LICENCE_WORDS))
+              .select("text", F.xxhash64(order).alias("order")).distinct())
     others = others.select(F.lit(0).alias("label"), _words(F.col("text")).alias("words"),
                            (F.pmod("order", F.lit(5)) == 0).alias("held_out"))
     return known.union(others)
@@ -106,10 +110,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     counted = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
     paragraphs = paragraphs_of(docs)
-    examples = write_table(_examples(spark, paragraphs).withColumn("terms", _terms(F.col("words"))),
+    examples = write_table(_examples(spark, docs).withColumn("terms", _terms(F.col("words"))),
                            "licence_examples")
-    model = LogisticRegression(regParam=1e-4, family="multinomial").fit(
-        counted.transform(examples.where("not held_out")))
+    # One task holds the bounded examples, so that a step of the fit is a single short job.
+    model = LogisticRegression(regParam=1e-4, family="multinomial", tol=FIT_TOLERANCE).fit(
+        counted.transform(examples.where("not held_out")).coalesce(1))
 
     def scored(rows: DataFrame) -> DataFrame:
         chances = vector_to_array("probability")
