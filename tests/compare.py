@@ -7,7 +7,7 @@ import math
 import duckdb
 
 TABLES = ("posts", "scored_posts", "stop_words", "word_scores", "polarity_words",
-          "emotion_words")
+          "emotion_words", "class_probabilities", "documents")
 
 
 def duckdb_rows(data_dir: str, sql: str):

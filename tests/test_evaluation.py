@@ -6,6 +6,7 @@ import pytest
 
 from textlens.functions import stats
 from textlens.operators import evaluation as ev
+from textlens.operators import probabilities
 
 # Rows: predicted class; columns: actual a, b, c.
 MATRIX = {"a": (5, 1, 0), "b": (2, 6, 1), "c": (1, 0, 4)}
@@ -104,3 +105,22 @@ def test_distribution_functions():
     assert stats.chi_square_upper_tail(3.841459, 1) == pytest.approx(0.05, abs=1e-6)
     lo, hi = stats.clopper_pearson(0, 10)
     assert lo == 0.0 and hi == pytest.approx(1 - 0.025 ** 0.1)
+
+
+def test_paired_test_is_exact(spark):
+    right = [(k, "a", "x", "x") for k in range(3)] + [(k, "b", "y", "x") for k in range(3)]
+    wrong = [(k, "a", "y", "x") for k in range(3, 15)] + [(k, "b", "x", "x") for k in range(3, 15)]
+    rows = spark.createDataFrame(right + wrong, "post_id bigint, model string, prediction string, label string")
+    found = ev.paired_tests(rows).collect()
+    assert [tuple(r)[:7] for r in found] == [("a", "b", 15, 0, 3, 12, 0)]
+    assert found[0].p_value == pytest.approx(0.03515625, rel=1e-12)
+
+
+def test_equal_probabilities_count_half_in_the_area(spark):
+    rows = spark.createDataFrame([("m", "c", p, y) for p, y in ((0.9, 1), (0.4, 1), (0.4, 0), (0.1, 0))]
+                                 + [("m", "d", 1.0, 1), ("m", "d", 0.0, 1)],
+                                 "model string, class string, probability double, is_class int")
+    curve = {(r["class"], r.threshold): r for r in probabilities.roc_curve(rows).collect()}
+    assert {r.auc for k, r in curve.items() if k[0] == "c"} == {0.875}
+    assert (curve["c", 0.4].true_positives, curve["c", 0.4].false_positives) == (2, 1)
+    assert curve["d", 0.0].sensitivity == 1 and curve["d", 0.0].auc is None

@@ -192,3 +192,24 @@ def baseline_tests(counts: DataFrame) -> DataFrame:
     return out.withColumn(
         "symmetry_p_value",
         F.when(F.col("symmetry").isNotNull(), _chi2_tail("symmetry", "symmetry_df")))
+
+
+def paired_tests(rows: DataFrame) -> DataFrame:
+    """Is one of two models right significantly more often on the posts both scored?
+
+    One row per pair of models that share a post, with the number of posts by who
+    was right and the exact two-sided p-value of "both are right equally often".
+    Posts meet once per pair of models, never with each other.
+    """
+    right = rows.select("post_id", "model", F.col("prediction").eqNullSafe(F.col("label")).alias("right"))
+    a = right.select("post_id", F.col("model").alias("model_a"), F.col("right").alias("a"))
+    b = right.select("post_id", F.col("model").alias("model_b"), F.col("right").alias("b"))
+    both = a.join(b, "post_id").where("model_a < model_b")
+    is_a, is_b = F.col("a"), F.col("b")
+    counts = both.groupBy("model_a", "model_b").agg(
+        F.count("*").alias("posts"), F.count_if(is_a & is_b).alias("both_right"),
+        F.count_if(is_a & ~is_b).alias("only_a_right"), F.count_if(is_b & ~is_a).alias("only_b_right"),
+        F.count_if(~is_a & ~is_b).alias("both_wrong"))
+    larger = F.greatest("only_a_right", "only_b_right")
+    tail = _binom_tail(larger, F.col("only_a_right") + F.col("only_b_right"), F.lit(0.5))
+    return counts.withColumn("p_value", F.least(F.lit(1.0), F.coalesce(2 * tail, F.lit(1.0))))

@@ -10,7 +10,7 @@ before the shuffle. No lexicon join fans out rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.text import signed_log
@@ -175,3 +175,31 @@ def lexicon_coverage(tokens: DataFrame, profile: DataFrame) -> DataFrame:
     return out.select("label", "tokens", "scored_hits", "polarity_hits", "emotion_hits",
                       *[(F.col(f"{k}_hits") / F.col("tokens")).alias(f"{k}_share")
                         for k in ("scored", "polarity", "emotion")])
+
+
+def emotion_shares(tokens: DataFrame, emotion_words: DataFrame, emotions=EMOTIONS) -> DataFrame:
+    """``label, emotion, hits, share``: each emotion's part in a label's lexicon hits.
+
+    A word counts once in each of its emotions, each time it occurs. Labels without
+    a hit have no rows; the others have one per emotion.
+    """
+    counts = tokens.groupBy("label", "word").agg(F.count("*").alias("n"))
+    entries = emotion_words.where(F.col("sentiment").isin(*emotions)).select("word", "sentiment").distinct()
+    sums = counts.join(entries, "word").groupBy("label").agg(
+        F.sum("n").alias("total"),
+        *[F.sum(F.when(F.col("sentiment") == e, F.col("n")).otherwise(0)).alias(e) for e in emotions])
+    return (sums.unpivot(["label", "total"], list(emotions), "emotion", "hits")
+            .select("label", "emotion", "hits", (F.col("hits") / F.col("total")).alias("share")))
+
+
+def word_contributions(tokens: DataFrame, word_scores: DataFrame, k: int = 10) -> DataFrame:
+    """``label, word, value, n, contribution, rank``: what moves a label's summed score most.
+
+    A word contributes its score times its occurrences. The ``k`` words of greatest
+    absolute contribution stay, ties included.
+    """
+    counts = tokens.groupBy("label", "word").agg(F.count("*").alias("n"))
+    weighed = counts.join(word_scores, "word").withColumn("contribution", F.col("value") * F.col("n"))
+    rank = F.rank().over(Window.partitionBy("label").orderBy(F.desc(F.abs("contribution"))))
+    return (weighed.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+            .select("label", "word", "value", "n", "contribution", "rank"))

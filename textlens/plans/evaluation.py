@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.operators import evaluation as ops
-from textlens.sources.tables import read_scored_posts
+from textlens.operators import probabilities
+from textlens.sources.tables import read_class_probabilities, read_scored_posts
 
 # The seven labels shown as columns of the wide confusion table.
 CONFUSION_COLUMNS = ("Normal", "Depression", "Suicidal", "Anxiety", "Bipolar", "Stress",
@@ -52,6 +53,25 @@ def baseline_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.baseline_tests(_counts(spark, data_dir))
 
 
+def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.paired_tests(ops.distinct_scored(read_scored_posts(spark, data_dir)))
+
+
+def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return probabilities.judged(read_class_probabilities(spark, data_dir),
+                                ops.distinct_scored(read_scored_posts(spark, data_dir)))
+
+
+def calibration_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted class probabilities beside how often the class really occurs."""
+    return probabilities.calibration(_judged(spark, data_dir))
+
+
+def roc_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curve of each class against the rest, per model."""
+    return probabilities.roc_curve(_judged(spark, data_dir))
+
+
 _COUNTS_CTE = """
 rows AS (SELECT DISTINCT ON (model, post_id) model, post_id, prediction, label
          FROM scored_posts WHERE label IS NOT NULL),
@@ -107,3 +127,45 @@ s AS (
 SELECT *, (sensitivity + specificity) / 2 AS balanced_accuracy,
        CASE WHEN ppv + sensitivity > 0 THEN 2 * ppv * sensitivity / (ppv + sensitivity) END AS f1
 FROM s"""
+
+PAIRED_MODEL_TEST_SQL = """
+WITH r AS (SELECT DISTINCT ON (model, post_id) model, post_id, prediction = label AS ok
+           FROM scored_posts WHERE label IS NOT NULL),
+c AS (SELECT a.model AS model_a, b.model AS model_b, count(*) AS posts,
+             count(*) FILTER (WHERE a.ok AND b.ok) AS both_right,
+             count(*) FILTER (WHERE a.ok AND NOT b.ok) AS only_a_right,
+             count(*) FILTER (WHERE b.ok AND NOT a.ok) AS only_b_right,
+             count(*) FILTER (WHERE NOT a.ok AND NOT b.ok) AS both_wrong
+      FROM r a JOIN r b ON a.post_id = b.post_id AND a.model < b.model GROUP BY ALL),
+terms AS (SELECT model_a, model_b, only_a_right + only_b_right AS d,
+                 unnest(range(0, least(only_a_right, only_b_right) + 1)) AS i FROM c),
+tails AS (SELECT model_a, model_b,
+                 sum(exp(lgamma(d + 1) - lgamma(i + 1) - lgamma(d - i + 1) - d * ln(2))) AS tail
+          FROM (SELECT * FROM terms WHERE d > 0) GROUP BY ALL)
+SELECT c.*, least(1.0, coalesce(2 * tail, 1.0))::DOUBLE AS p_value
+FROM c LEFT JOIN tails USING (model_a, model_b)"""
+
+_JUDGED_CTE = """
+scored AS (SELECT DISTINCT ON (model, post_id) model, post_id, label
+           FROM scored_posts WHERE label IS NOT NULL),
+judged AS (SELECT p.model, p.class, p.probability, (s.label = p.class)::INTEGER AS is_class
+           FROM (SELECT DISTINCT * FROM class_probabilities) p JOIN scored s USING (model, post_id)
+           WHERE p.probability BETWEEN 0 AND 1 AND NOT isnan(p.probability))"""
+
+CALIBRATION_BY_CLASS_SQL = f"""WITH {_JUDGED_CTE},
+edges AS (SELECT i::INTEGER AS bin, (i - 1) / 10 AS low, i / 10 AS high FROM range(1, 11) t(i))
+SELECT model, class, bin, count(*) AS n, avg(probability) AS mean_probability,
+       avg(is_class) AS observed_share
+FROM judged JOIN edges ON probability <= high AND (probability > low OR (bin = 1 AND probability = 0))
+GROUP BY ALL"""
+
+ROC_BY_CLASS_SQL = f"""WITH {_JUDGED_CTE},
+t AS (SELECT model, class, probability AS threshold, sum(is_class) AS pos, sum(1 - is_class) AS neg
+      FROM judged GROUP BY ALL),
+c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+             sum(pos) OVER (PARTITION BY model, class) AS p, sum(neg) OVER (PARTITION BY model, class) AS n
+      FROM t WINDOW w AS (PARTITION BY model, class ORDER BY threshold DESC))
+SELECT model, class, threshold, tp::BIGINT AS true_positives, fp::BIGINT AS false_positives,
+       tp / nullif(p, 0) AS sensitivity, fp / nullif(n, 0) AS false_positive_rate,
+       sum(pos * (n - fp + neg / 2)) OVER (PARTITION BY model, class) / nullif(p * n, 0) AS auc
+FROM c"""

@@ -68,6 +68,16 @@ def lexicon_coverage_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.lexicon_coverage(_tokens(spark, data_dir), word_profile(spark, data_dir))
 
 
+def label_emotion_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emotions of each label, comparable between labels of any size."""
+    return ops.emotion_shares(_tokens(spark, data_dir), read_emotion_words(spark, data_dir))
+
+
+def sentiment_word_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten scored words behind each label's summed sentiment."""
+    return ops.word_contributions(_tokens(spark, data_dir), read_word_scores(spark, data_dir))
+
+
 def mean_afinn_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.mean_by_label(post_sentiment_features(spark, data_dir), "afinn_score",
                                   "mean_afinn")
@@ -241,3 +251,19 @@ FROM b GROUP BY label, band_index"""
 
 AFINN_BAND_COUNTS_SQL = _band_sql("afinn_score")
 LOG_AFINN_BAND_COUNTS_SQL = _band_sql("log_afinn")
+
+LABEL_EMOTION_SHARE_SQL = f"""WITH {TOKENS_CTE_SQL},
+entries AS (SELECT DISTINCT word, sentiment FROM emotion_words WHERE sentiment IN {ops.EMOTIONS}),
+hits AS (SELECT label, sentiment FROM tokens JOIN entries USING (word)),
+grid AS (SELECT label, emotion, total
+         FROM (SELECT label, count(*) AS total FROM hits GROUP BY label),
+              (SELECT unnest({list(ops.EMOTIONS)}) AS emotion))
+SELECT g.label, emotion, count(h.sentiment) AS hits, count(h.sentiment) / any_value(total) AS share
+FROM grid g LEFT JOIN hits h ON g.label IS NOT DISTINCT FROM h.label AND g.emotion = h.sentiment
+GROUP BY g.label, emotion"""
+
+SENTIMENT_WORD_CONTRIBUTIONS_SQL = f"""WITH {TOKENS_CTE_SQL},
+c AS (SELECT label, word, value::INTEGER AS value, count(*) AS n, value * count(*) AS contribution
+      FROM tokens JOIN word_scores USING (word) GROUP BY label, word, value)
+SELECT *, rank() OVER (PARTITION BY label ORDER BY abs(contribution) DESC)::INTEGER AS rank
+FROM c QUALIFY rank <= 10"""

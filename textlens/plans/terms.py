@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.operators import terms as ops
+from textlens.operators import text as text_ops
 from textlens.plans.text import BIGRAMS_CTE_SQL, TOKENS_CTE_SQL, bigrams, tokens
+from textlens.sources.tables import read_stop_words, read_table
 
 TOP_WORDS_K = 500
 TOP_BIGRAMS_K = 200
@@ -41,6 +43,19 @@ def distinctive_words_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.distinctive_terms(tokens(spark, data_dir), DISTINCTIVE_K, "word")
 
 
+def distinctive_words(spark: SparkSession, data_dir: str, table: str, id_col: str, text_col: str,
+                      label_col: str) -> DataFrame:
+    """The distinctive-words report on any table of labelled texts."""
+    posts = text_ops.as_posts(read_table(spark, data_dir, table), id_col, text_col, label_col)
+    words = text_ops.tokenize_posts(text_ops.clean_posts(posts), read_stop_words(spark, data_dir))
+    return ops.distinctive_terms(words, DISTINCTIVE_K, "word")
+
+
+def distinctive_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ten words most distinguish the documents of each language."""
+    return distinctive_words(spark, data_dir, "documents", "doc_id", "text", "lang")
+
+
 def distinctive_bigrams_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's ten highest TF-IDF word pairs, each label one document: the
     phrases, rather than single words, that set a label apart."""
@@ -111,6 +126,10 @@ LABEL_WORD_TFIDF_SQL = f"WITH {_LABEL_TFIDF_CTE} SELECT * FROM tfidf"
 
 DISTINCTIVE_WORDS_BY_LABEL_SQL = _distinctive_terms_sql(_LABEL_TFIDF_CTE, DISTINCTIVE_K)
 
+DISTINCTIVE_WORDS_BY_LANGUAGE_SQL = _distinctive_terms_sql(
+    "posts AS (SELECT doc_id AS post_id, text AS statement, lang AS status FROM documents), "
+    + _LABEL_TFIDF_CTE, DISTINCTIVE_K)
+
 DISTINCTIVE_BIGRAMS_BY_LABEL_SQL = _distinctive_terms_sql(
     _label_tfidf_cte(BIGRAMS_CTE_SQL, "bigrams", "bigram"), DISTINCTIVE_K)
 

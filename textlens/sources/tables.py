@@ -68,3 +68,9 @@ def read_scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model outputs: ``post_id, model, prediction, label``."""
     return read_table(spark, data_dir, "scored_posts").select(
         F.col("post_id").cast("bigint"), "model", "prediction", "label")
+
+
+def read_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model outputs: ``post_id, model, class, probability``."""
+    return read_table(spark, data_dir, "class_probabilities").select(
+        F.col("post_id").cast("bigint"), "model", "class", "probability")
