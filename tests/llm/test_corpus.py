@@ -33,6 +33,19 @@ def test_a_passage_stays_in_one_document(spark):
     assert repeated_passages(empty(spark)).count() == 0
 
 
+def test_texts_that_share_more_than_the_first_of_them_has(spark):
+    core, left, right = prose(301, 30), prose(302, 20), prose(303, 20)
+    own = [prose(310 + k, 40) for k in range(14)]
+    middles = [core, core, core, left + core, left + core, core + right, core + right]
+    texts = [" ".join([*own[2 * k], f"before{k}", *middle, f"after{k}", *own[2 * k + 1]])
+             for k, middle in enumerate(middles)]
+    found = repeated_passages(frame(spark, texts)).collect()
+    assert {frozenset((r.doc_id, r.first_doc_id)) for r in found} == {frozenset((3, 4)), frozenset((5, 6))}
+    assert len({r.component for r in found}) == 2
+    # Paragraphs need only be alike, so a passage can hold a few differing words at its ends.
+    assert all(50 <= r.n_words <= 54 for r in found)
+
+
 def test_text_statistics_match_a_plain_count(spark):
     texts = ["a b c d e " * 3 + "f", "one\ntwo\none\n\n \none", "x" * 5, " ".join(["and"] * 40),
              "#1 $2 é ü\n" * 4, " ".join(prose(3, 80))]

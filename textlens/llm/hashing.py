@@ -81,6 +81,14 @@ def windows_of(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def long_windows_of(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` of at most a million words, in few steps for any size."""
+    n = len(words) - size + 1
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _POWER[:len(words)], out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * _INVERSE[:n])
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted distinct values; for short arrays faster than ``np.unique``."""
     values = np.sort(values)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens.llm.components import components
-from textlens.llm.hashing import distinct, mix, windows_of, words_of
+from textlens.llm.hashing import distinct, long_windows_of, mix, windows_of, words_of
 from textlens.session import write_table
 from textlens.sources.tables import read_table
 
@@ -101,6 +101,29 @@ def shared_spans(words: np.ndarray, others: np.ndarray, places: list[tuple[int,
     return spans
 
 
+def open_windows(words: np.ndarray, others: np.ndarray, at: int, other: int) -> list[tuple[int, int]]:
+    """Runs of 50 words around a paragraph of ``words`` that ``others`` lacks at its own.
+
+    Returns the hash and first word of each. A third text may share such a run.
+    """
+    around = MIN_PASSAGE_WORDS - PARAGRAPH_WORDS
+    first, last = max(at - around, 0), min(at, len(words) - MIN_PASSAGE_WORDS)
+    mine = words[first:at + MIN_PASSAGE_WORDS]
+    its = others[max(other - around, 0):other + MIN_PASSAGE_WORDS]
+    if last < first or np.array_equal(mine, its):
+        return []
+    starts = np.arange(first, last + 1)
+    end, other_end = at + PARAGRAPH_WORDS, other + PARAGRAPH_WORDS
+    if np.array_equal(words[at:end], others[other:other_end]):
+        left = _equal_run(words[first:at][::-1], others[max(other - around, 0):other][::-1])
+        right = _equal_run(words[end:end + around], others[other_end:other_end + around])
+        is_open = (starts < at - left) | (starts + MIN_PASSAGE_WORDS > end + right)
+    else:
+        is_open = np.ones(len(starts), dtype=bool)
+    keys = long_windows_of(words[first:last + MIN_PASSAGE_WORDS], MIN_PASSAGE_WORDS).view(np.int64)
+    return list(zip(keys[is_open].tolist(), starts[is_open].tolist()))
+
+
 def _text_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words_of((text or "").encode("utf-8", "replace").lower())
 
@@ -150,6 +173,39 @@ def _row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
+def _confirmed(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Passages confirmed on the words of both texts, and the open windows beside them.
+
+    ``places`` has pairs of paragraphs as :func:`_colliding` returns them. A passage
+    has ``first_byte`` to ``n_words``; an open window has ``window`` and ``start``.
+    """
+    pairs = write_table(places.groupBy("row", "head").agg(
+        F.collect_set(F.struct("start", "head_start")).alias("places")), "passage_pairs")
+    heads = rows.select(F.col("row").alias("head"), F.col("doc_id").alias("first_doc_id"),
+                        F.col("text").alias("head_text"))
+    ids = ["row", "head", "doc_id", "first_doc_id"]
+    spans, windows = ["first_byte", "end_byte", "n_words"], ["window", "start"]
+
+    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out, beside = [], set()
+            for r in batch.astype({"doc_id": "Int64", "first_doc_id": "Int64"}).itertuples():
+                words, first, end = _text_words(r.text)
+                others = words if r.row == r.head else _text_words(r.head_text)[0]
+                places = [(p["start"], p["head_start"]) for p in r.places]
+                out += [(r.row, r.head, r.doc_id, r.first_doc_id, first[a], end[b - 1], b - a, None, None)
+                        for a, b in shared_spans(words, others, places)]
+                for a, b in places:
+                    beside.update((r.row, *w) for w in open_windows(words, others, a, b))
+                    beside.update((r.head, *w) for w in open_windows(others, words, b, a))
+            out += [(row, None, None, None, None, None, None, window, at) for row, window, at in beside]
+            yield pd.DataFrame(out, columns=ids + spans + windows, dtype=object)
+
+    texts = pairs.join(rows, "row").join(heads, "head")
+    schema = ", ".join(f"{name} bigint" for name in ids + spans + windows)
+    return write_table(texts.mapInPandas(confirm, schema).distinct(), "passage_places")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``docs`` (``doc_id, text``) of 50 words or more that stand elsewhere too.
 
@@ -160,34 +216,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     document before it has it too. Bytes count in the UTF-8 text. ``component``
     names the cluster of documents that repeated passages connect.
 
+    Paragraphs are compared with the first of their band only. Texts that share 50
+    words which this first one lacks are then found by those very words.
+
     A passage repeated within one document is found as well. Null and short texts
     have no passages. Null ids are allowed. Rows that repeat both id and text
     count as one document.
     """
     rows = docs.select(_row_key(docs).alias("row"), "doc_id", "text")
-    pairs = write_table(
-        _colliding(rows.select("row", "text")).groupBy("row", "head").agg(
-            F.collect_set(F.struct("start", "head_start")).alias("places")), "passage_pairs")
-    heads = rows.select(F.col("row").alias("head"), F.col("doc_id").alias("first_doc_id"),
-                        F.col("text").alias("head_text"))
-    names = ["row", "head", "doc_id", "first_doc_id", "first_byte", "end_byte", "n_words"]
-
-    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for r in batch.astype({"doc_id": "Int64", "first_doc_id": "Int64"}).itertuples():
-                words, first, end = _text_words(r.text)
-                others = words if r.row == r.head else _text_words(r.head_text)[0]
-                places = [(p["start"], p["head_start"]) for p in r.places]
-                out += [(r.row, r.head, r.doc_id, r.first_doc_id, first[a], end[b - 1], b - a)
-                        for a, b in shared_spans(words, others, places)]
-            yield pd.DataFrame(out, columns=names)
-
-    texts = pairs.join(rows, "row").join(heads, "head")
-    spans = write_table(
-        texts.mapInPandas(confirm, "row bigint, head bigint, doc_id bigint, first_doc_id bigint, "
-                                   "first_byte bigint, end_byte bigint, n_words bigint").distinct(),
-        "passage_spans")
+    found = _confirmed(rows, _colliding(rows.select("row", "text")))
+    windows = found.where("window is not null").select("window", "row", "start").distinct()
+    heads = write_table(
+        windows.groupBy("window").agg(F.min(F.struct("row", "start")).alias("first"), F.count("*").alias("n"))
+        .where("n > 1").drop("n"), "passage_windows")
+    missed = windows.join(heads, "window").select(
+        "row", "start", F.col("first.row").alias("head"), F.col("first.start").alias("head_start"))
+    more = _confirmed(rows, missed.where("row <> head or start <> head_start"))
+    spans = write_table(found.union(more).where("window is null").drop("window", "start").distinct(),
+                        "passage_spans")
     clusters = write_table(components(spans, "row", "head"), "passage_clusters")
     return (spans.join(clusters, spans["row"] == clusters["node"], "left")
             .select("row", "doc_id", "first_doc_id", "first_byte", "end_byte", "n_words",
