@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, empty, odd_documents, prose
 from textlens.llm.components import components
-from textlens.llm.near_duplicates import (estimate_similarity, keep_one_of_each_group, near_duplicates,
-                                          registers_of)
+from textlens.llm.near_duplicates import (_candidate_groups, estimate_similarity, keep_one_of_each_group,
+                                          near_duplicates, registers_of)
 
 
 def documents() -> list[tuple]:
@@ -47,6 +47,16 @@ def test_groups_match_all_pairs(spark):
     assert sorted(map(tuple, found), key=str) == expected(rows)
 
 
+def test_near_copies_meet_in_a_bucket_of_other_texts(spark):
+    rng = np.random.default_rng(6)
+    sets = [rng.integers(0, 2 ** 64, 400, dtype=np.uint64) for _ in range(30)]
+    sets += [np.concatenate((s[:380], t[:20])) for s, t in zip(sets[:5], sets[5:])]
+    rows = [(bytes([k]), 400, registers_of(s).tobytes(), [1, 2]) for k, s in enumerate(sets)]
+    classes = spark.createDataFrame(rows, "set_key binary, n_shingles bigint, registers binary, bands array<bigint>")
+    found = {r.set_key[0]: r.cluster[0] for r in _candidate_groups(classes).collect()}
+    assert found == {k: k % 30 for k in [*range(5), *range(30, 35)]}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     kept = keep_one_of_each_group(docs)

@@ -13,7 +13,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -31,6 +31,8 @@ BASE, RATE, TOP = 1.001, 20.0, 65534
 #: Estimates err by 0.04 (one standard deviation). Pairs above this one stay
 #: together until their full sets are compared.
 MIN_ESTIMATE = 0.55
+#: Sketches of one bucket that a task takes from either side (256 bytes each).
+BLOCK_SKETCHES = 2048
 #: Windows that one task compares at once (8 bytes each).
 BLOCK_WINDOWS = 1 << 20
 
@@ -83,6 +85,35 @@ def estimate_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray,
     return (low + high) / 2
 
 
+def sketch_groups(registers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each sketch, the index of the first one of its group.
+
+    Groups are the connected components of estimates of ``MIN_ESTIMATE`` or more.
+    The search spreads from one sketch at a time over those not yet reached.
+    """
+    group = np.full(len(registers), -1)
+    left = np.arange(len(registers))
+    for first in range(len(registers)):
+        if group[first] >= 0:
+            continue
+        group[first], frontier = first, [first]
+        while frontier:
+            left = left[group[left] < 0]
+            if not len(left):
+                return group
+            at = frontier.pop()
+            # Registers agree about as often as windows, so half the limit rules out no link.
+            equal = np.count_nonzero(registers[left] == registers[at], axis=1)
+            near = left[equal >= REGISTERS * MIN_ESTIMATE / 2]
+            if len(near):
+                own = np.broadcast_to(registers[at], (len(near), REGISTERS))
+                near = near[estimate_similarity(registers[near], own, sizes[near],
+                                                np.full(len(near), sizes[at])) >= MIN_ESTIMATE]
+            group[near] = first
+            frontier.extend(near.tolist())
+    return group
+
+
 def similar_groups(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
     """For each set, the index of the first set of its group.
 
@@ -148,26 +179,67 @@ def _estimate(left: pd.Series, right: pd.Series, n_left: pd.Series, n_right: pd.
     return pd.Series(estimate_similarity(a, b, n_left.to_numpy(float), n_right.to_numpy(float)))
 
 
+def _bucket_links(rows: DataFrame, rejected: DataFrame, side: DataFrame) -> DataFrame:
+    """Links between the classes of buckets that their head does not represent.
+
+    ``rejected`` has the members (``band, set_key``) unlike their bucket's head. They
+    are compared with all members of the bucket, block by block, so a few of them
+    in the bucket of a very common text cost one more row per member.
+    """
+    marked = rows.join(rejected.withColumn("apart", F.lit(True)), ["band", "set_key"], "left")
+    blocks = write_table(
+        marked.groupBy("band").agg(F.count("apart").alias("n_apart"), F.count("*").alias("n"))
+        .where("n_apart > 0 and n > 2")
+        .select("band", F.ceil(F.col("n_apart") / BLOCK_SKETCHES).cast("int").alias("apart_blocks"),
+                F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int").alias("blocks")), "open_buckets")
+    order = F.xxhash64("set_key")
+    members = marked.join(blocks, "band").withColumns({
+        "low": F.pmod(order, F.col("apart_blocks")).cast("int"),
+        "high": F.pmod(order, F.col("blocks")).cast("int")})
+
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    dealt = (members.select("band", "set_key", each("apart_blocks").alias("low"), "high")
+             .union(members.where("apart and blocks > 1")
+                    .select("band", "set_key", "low", each("blocks").alias("high"))))
+
+    def compare(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.drop_duplicates("set_key")
+        registers = np.frombuffer(b"".join(found["registers"]), np.uint16).reshape(len(found), -1)
+        group = sketch_groups(registers, found["n_shingles"].to_numpy(float))
+        keys = found["set_key"].to_numpy()
+        linked = group != np.arange(len(group))
+        return pd.DataFrame({"set_key": keys[linked], "head": keys[group[linked]]})
+
+    return (dealt.join(side, "set_key").groupBy("band", "low", "high")
+            .applyInPandas(compare, "set_key binary, head binary"))
+
+
 def _candidate_groups(classes: DataFrame) -> DataFrame:
     """Groups of classes whose sketches look alike: ``set_key, cluster``.
 
     Each bucket of equal band registers compares its members with one of them,
-    drawn anew for every bucket: similar documents share about ten buckets, so a
-    poorly placed member of one bucket does not part them.
+    its head. This links all members of most buckets. Members unlike the head are
+    then compared with all others of the bucket.
     """
     rows = classes.select("set_key", F.explode("bands").alias("band"))
     drawn = F.struct(F.xxhash64("band", "set_key"), F.col("set_key").alias("key"))
     heads = write_table(rows.groupBy("band").agg(F.min(drawn)["key"].alias("head"),
                                                  F.count("*").alias("n"))
                         .where("n > 1").drop("n"), "sketch_buckets")
-    pairs = rows.join(heads, "band").where("head <> set_key").select("head", "set_key").distinct()
+    pairs = rows.join(heads, "band").where("head <> set_key").groupBy("head", "set_key").agg(
+        F.collect_list("band").alias("bands"))
     side = classes.select("set_key", "registers", "n_shingles")
     pairs = pairs.join(side, "set_key").join(
         side.select(F.col("set_key").alias("head"), F.col("registers").alias("head_registers"),
                     F.col("n_shingles").alias("n_head")), "head")
     estimate = pandas_udf(_estimate, "double")
-    alike = pairs.where(estimate("registers", "head_registers", "n_shingles", "n_head")
-                        >= MIN_ESTIMATE)
+    judged = write_table(pairs.select(
+        "set_key", "head", "bands", (estimate("registers", "head_registers", "n_shingles", "n_head")
+                                     >= MIN_ESTIMATE).alias("alike")), "sketch_pairs")
+    rejected = judged.where("not alike").select(F.explode("bands").alias("band"), "set_key")
+    alike = judged.where("alike").select("set_key", "head").union(_bucket_links(rows, rejected, side))
     return components(alike, "set_key", "head").select(
         F.col("node").alias("set_key"), F.col("component").alias("cluster"))
 
