@@ -33,6 +33,20 @@ def test_a_passage_stays_in_one_document(spark):
     assert repeated_passages(empty(spark)).count() == 0
 
 
+def test_passages_with_changed_words_are_found_whole(spark):
+    texts, sizes = [], [(60, [29]), (80, [40]), (100, [33, 66]), (150, [37, 75, 112])] * 5
+    for k, (size, changes) in enumerate(sizes):
+        passage = prose(400 + k, size)
+        for copy in range(2):
+            for at in changes:
+                passage[at] = f"name{copy}x{at}"
+            texts.append(" ".join([*prose(500 + 2 * k + copy, 40), f"a{copy}", *passage, f"b{copy}",
+                                   *prose(600 + 2 * k + copy, 40)]))
+    found = repeated_passages(frame(spark, texts)).collect()
+    assert sorted((min(r.doc_id, r.first_doc_id) // 2, r.n_words) for r in found) == [
+        (k, size) for k, (size, _) in enumerate(sizes)]
+
+
 def test_texts_that_share_more_than_the_first_of_them_has(spark):
     core, left, right = prose(301, 30), prose(302, 20), prose(303, 20)
     own = [prose(310 + k, 40) for k in range(14)]

@@ -1,9 +1,10 @@
 """Passages that occur in several places, found by paragraph MinHash and cut but once.
 
-Repeated passages rarely begin and end with a line, so a paragraph here is a run
-of ``PARAGRAPH_WORDS`` words whose start depends on the words alone: the one with
-the smallest hash among ``SPACING`` neighbours. Any passage of at least 50 words
-holds such a paragraph whole, the same one wherever the passage stands.
+Repeated passages rarely begin and end with a line, so every run of 21 words is a
+paragraph here. Its MinHash is the smallest hash of its ``SEED_WORDS`` word runs,
+and neighbouring paragraphs mostly have the same one, its seed. Two texts that
+share 21 words in a row share a seed, and a passage of at least 50 words that is
+75 % alike in both has so many unchanged words in a row.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens.llm.components import components
-from textlens.llm.hashing import distinct, long_windows_of, mix, windows_of, words_of
+from textlens.llm.hashing import long_windows_of, windows_of, words_of
 from textlens.session import write_table
 from textlens.sources.tables import read_table
 
@@ -24,12 +25,9 @@ WINDOW_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 #: Shorter repeats, such as set phrases and licence lines, are left alone.
 MIN_PASSAGE_WORDS = 50
-PARAGRAPH_WORDS, SPACING = 30, 21
-#: Two bands of two hashes meet 81 % of paragraph pairs of similarity 0.75 and all
-#: equal ones. A longer passage holds several paragraphs, each with its own chance.
-BANDS, BAND_HASHES = 2, 2
-
-_FACTORS = mix(np.arange(101, 101 + BANDS * BAND_HASHES, dtype=np.uint64)) | np.uint64(1)
+SEED_WORDS, SPACING = 12, 10
+#: Words that either text may have between two equal runs of one passage.
+MAX_GAP_WORDS = 32
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -41,26 +39,13 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (size - width)], values[size - width:]) if width < size else values
 
 
-def paragraph_starts(windows: np.ndarray) -> np.ndarray:
-    """The first words of a text's paragraphs, given the hashes of its word windows."""
-    n = len(windows) - (PARAGRAPH_WORDS - WINDOW_WORDS)
-    if n <= 0:
-        return np.zeros(0, dtype=np.int64)
-    values, size = windows[:n], min(SPACING, n)
-    least = _sliding(values, size, np.minimum)
+def seed_starts(windows: np.ndarray) -> np.ndarray:
+    """The first words of a text's seeds, given the hashes of its runs of ``SEED_WORDS``."""
+    size = min(SPACING, len(windows))
+    least = _sliding(windows, size, np.minimum)
     edge = np.zeros(size - 1, dtype=np.uint64)
     highest = _sliding(np.concatenate((edge, least, edge)), size, np.maximum)
-    return np.flatnonzero(highest == values)
-
-
-def band_keys(windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """MinHash band keys, one row per paragraph."""
-    inside = windows[starts[:, None] + np.arange(PARAGRAPH_WORDS - WINDOW_WORDS + 1)]
-    least = np.stack([(inside * f).min(axis=1) for f in _FACTORS], axis=1)
-    keys = np.zeros((len(starts), BANDS), dtype=np.uint64)
-    for k in range(BAND_HASHES):
-        keys = mix(keys + least[:, k::BAND_HASHES])
-    return (keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    return np.flatnonzero(highest == windows)
 
 
 def _equal_run(left: np.ndarray, right: np.ndarray) -> int:
@@ -75,45 +60,88 @@ def _equal_run(left: np.ndarray, right: np.ndarray) -> int:
     return size
 
 
+def _runs_after(words: np.ndarray, others: np.ndarray, at: int, other: int) -> list[tuple]:
+    """Further equal runs behind a place where two texts part: both starts and the length."""
+    runs, reach = [], MAX_GAP_WORDS + WINDOW_WORDS
+    while min(len(words) - at, len(others) - other) >= WINDOW_WORDS:
+        mine = windows_of(words[at:at + reach], WINDOW_WORDS)
+        its = windows_of(others[other:other + reach], WINDOW_WORDS)
+        skip, other_skip = np.nonzero(mine[:, None] == its)
+        if not len(skip):
+            break
+        nearest = np.argmin(skip + other_skip)
+        at, other = at + int(skip[nearest]), other + int(other_skip[nearest])
+        n = _equal_run(words[at:], others[other:])
+        runs.append((at, other, n))
+        at, other = at + n, other + n
+    return runs
+
+
+def _alike_spans(runs: list[tuple]) -> list[tuple]:
+    """The spans of a chain of equal runs that are long and similar enough.
+
+    The similarity is the Jaccard similarity of the word windows of both sides,
+    those in equal runs being common. Spans can overlap, but none holds another.
+    """
+    start, other, n = np.array(runs).T
+    common = np.concatenate(([0], np.cumsum(n - WINDOW_WORDS + 1)))
+    gaps = (start[1:] - (start + n)[:-1]) + (other[1:] - (other + n)[:-1]) + 2 * (WINDOW_WORDS - 1)
+    apart = np.concatenate(([0], np.cumsum(gaps)))
+    scale = 100 - MIN_SIMILARITY_PERCENT
+    ends = scale * common[1:] - MIN_SIMILARITY_PERCENT * apart
+    begins = scale * common[:-1] - MIN_SIMILARITY_PERCENT * apart
+    spans, last = [], -1
+    for k in range(len(runs)):
+        far = k + int(np.flatnonzero(ends[k:] >= begins[k])[-1])
+        first, end = int(start[k]), int(start[far] + n[far])
+        if far > last and end - first >= MIN_PASSAGE_WORDS:
+            spans.append((first, end))
+            last = far
+    return spans
+
+
 def shared_spans(words: np.ndarray, others: np.ndarray, places: list[tuple[int, int]]) -> list[tuple]:
-    """Spans of ``words`` that repeat in ``others``, from pairs of paragraph starts.
+    """Spans of ``words`` that repeat in ``others``, from pairs of seed starts.
 
-    Each pair is confirmed by the exact Jaccard similarity of its paragraphs and
-    extended both ways over equal words. Returns first and last word, the latter
-    not included, of spans long enough.
+    Each seed is extended both ways over equal words, and across small gaps to the
+    next ones. Returns first and last word, the latter not included, of spans of 50
+    words or more that are 75 % alike.
     """
-    spans, covered = [], 0
+    spans, covered, walked = set(), 0, {}
     for at, other in sorted(places):
-        end, other_end = at + PARAGRAPH_WORDS, other + PARAGRAPH_WORDS
-        if end <= covered:
+        end, other_end = at + SEED_WORDS, other + SEED_WORDS
+        if end <= max(covered, walked.get(at - other, 0)) or not np.array_equal(
+                words[at:end], others[other:other_end]):
             continue
-        mine, its = words[at:end], others[other:other_end]
-        if not np.array_equal(mine, its):
-            a, b = (distinct(windows_of(w, WINDOW_WORDS)) for w in (mine, its))
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            if 100 * common < MIN_SIMILARITY_PERCENT * (len(a) + len(b) - common):
-                continue
-        start = at - _equal_run(words[:at][::-1], others[:other][::-1])
-        end += _equal_run(words[end:], others[other_end:])
-        if end - start >= MIN_PASSAGE_WORDS:
-            spans.append((start, end))
-            covered = end
-    return spans
+        before = _equal_run(words[:at][::-1], others[:other][::-1])
+        after = _equal_run(words[end:], others[other_end:])
+        first, other_first = at - before, other - before
+        back = _runs_after(words[:first][::-1], others[:other_first][::-1], 0, 0)
+        runs = [(first - a - n, other_first - b - n, n) for a, b, n in reversed(back)]
+        runs.append((first, other_first, before + SEED_WORDS + after))
+        runs += _runs_after(words, others, end + after, other_end + after)
+        for a, b, n in runs:
+            walked[a - b] = max(walked.get(a - b, 0), a + n)
+        for span in _alike_spans(runs):
+            spans.add(span)
+            if span[0] <= at:
+                covered = max(covered, span[1])
+    return sorted(spans)
 
 
 def open_windows(words: np.ndarray, others: np.ndarray, at: int, other: int) -> list[tuple[int, int]]:
-    """Runs of 50 words around a paragraph of ``words`` that ``others`` lacks at its own.
+    """Runs of 50 words around a seed of ``words`` that ``others`` lacks at its own.
 
     Returns the hash and first word of each. A third text may share such a run.
     """
-    around = MIN_PASSAGE_WORDS - PARAGRAPH_WORDS
+    around = MIN_PASSAGE_WORDS - SEED_WORDS
     first, last = max(at - around, 0), min(at, len(words) - MIN_PASSAGE_WORDS)
     mine = words[first:at + MIN_PASSAGE_WORDS]
     its = others[max(other - around, 0):other + MIN_PASSAGE_WORDS]
     if last < first or np.array_equal(mine, its):
         return []
     starts = np.arange(first, last + 1)
-    end, other_end = at + PARAGRAPH_WORDS, other + PARAGRAPH_WORDS
+    end, other_end = at + SEED_WORDS, other + SEED_WORDS
     if np.array_equal(words[at:end], others[other:other_end]):
         left = _equal_run(words[first:at][::-1], others[max(other - around, 0):other][::-1])
         right = _equal_run(words[end:end + around], others[other_end:other_end + around])
@@ -124,45 +152,64 @@ def open_windows(words: np.ndarray, others: np.ndarray, at: int, other: int) ->
     return list(zip(keys[is_open].tolist(), starts[is_open].tolist()))
 
 
+def outer_places(words: np.ndarray, others: np.ndarray, places: list[tuple[int, int]]) -> list[tuple]:
+    """The first and last of the places in each equal run.
+
+    A run of 50 words that holds a place between them and leaves the equal run holds
+    one of these too.
+    """
+    kept, last = [], None
+    for at, other in sorted(places, key=lambda p: (p[0] - p[1], p[0])):
+        if last and last[0] - last[1] == at - other and np.array_equal(
+                words[last[0]:at + SEED_WORDS], others[last[1]:other + SEED_WORDS]):
+            if last != first:
+                kept.pop()
+        else:
+            first = (at, other)
+        last = (at, other)
+        kept.append(last)
+    return kept
+
+
 def _text_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words_of((text or "").encode("utf-8", "replace").lower())
 
 
 def _colliding(rows: DataFrame) -> DataFrame:
-    """Pairs of paragraphs that share a band: ``row, start, head, head_start``.
+    """Pairs of places with the same seed: ``row, start, head, head_start``.
 
-    The head is the band's first paragraph in order of ``row``. Paragraphs of one
-    batch that share a band are paired at once and only the first goes on, so a
+    The head is the seed's first place in order of ``row``. Places of one batch
+    that share a seed are paired at once and only the first goes on, so a
     passage in a third of all texts costs one shuffled row per batch.
     """
-    names = ["band", "row", "start", "head", "head_start"]
+    names = ["seed", "row", "start", "head", "head_start"]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
             for row, text in zip(batch["row"], batch["text"]):
-                windows = windows_of(_text_words(text)[0], WINDOW_WORDS)
-                starts = paragraph_starts(windows)
-                if len(starts):
-                    keys = band_keys(windows, starts)
-                    parts.append((keys.ravel(), np.full(keys.size, row), np.repeat(starts, BANDS)))
+                words = _text_words(text)[0]
+                if len(words) >= MIN_PASSAGE_WORDS:
+                    windows = windows_of(words, SEED_WORDS)
+                    starts = seed_starts(windows)
+                    parts.append((windows[starts].view(np.int64), np.full(len(starts), row), starts))
             if not parts:
                 continue
-            band, row, start = (np.concatenate(p) for p in zip(*parts))
-            order = np.lexsort((start, row, band))
-            band, row, start = band[order], row[order], start[order]
-            first = np.concatenate(([True], band[1:] != band[:-1]))
+            seed, row, start = (np.concatenate(p) for p in zip(*parts))
+            order = np.lexsort((start, row, seed))
+            seed, row, start = seed[order], row[order], start[order]
+            first = np.concatenate(([True], seed[1:] != seed[:-1]))
             head = np.flatnonzero(first)[np.cumsum(first) - 1]
-            found = pd.DataFrame({"band": band, "row": row, "start": start})
+            found = pd.DataFrame({"seed": seed, "row": row, "start": start})
             found["head"] = pd.array(row[head], "Int64")
             found["head_start"] = pd.array(start[head], "Int64")
             found.loc[first, ["head", "head_start"]] = pd.NA
-            found.loc[~first, "band"] = found["row"]
+            found.loc[~first, "seed"] = found["row"]
             yield found[names]
 
-    found = rows.mapInPandas(find, "band bigint, row bigint, start int, head bigint, head_start int")
+    found = rows.mapInPandas(find, "seed bigint, row bigint, start int, head bigint, head_start int")
     place = F.struct("row", "start")
-    head = F.min(F.when(F.col("head").isNull(), place)).over(Window.partitionBy("band"))
+    head = F.min(F.when(F.col("head").isNull(), place)).over(Window.partitionBy("seed"))
     return (found.withColumn("met", head)
             .select("row", "start", F.coalesce("head", "met.row").alias("head"),
                     F.coalesce("head_start", "met.start").alias("head_start"))
@@ -176,7 +223,7 @@ def _row_key(docs: DataFrame) -> Column:
 def _confirmed(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Passages confirmed on the words of both texts, and the open windows beside them.
 
-    ``places`` has pairs of paragraphs as :func:`_colliding` returns them. A passage
+    ``places`` has pairs of seeds as :func:`_colliding` returns them. A passage
     has ``first_byte`` to ``n_words``; an open window has ``window`` and ``start``.
     """
     pairs = write_table(places.groupBy("row", "head").agg(
@@ -195,7 +242,7 @@ def _confirmed(rows: DataFrame, places: DataFrame) -> DataFrame:
                 places = [(p["start"], p["head_start"]) for p in r.places]
                 out += [(r.row, r.head, r.doc_id, r.first_doc_id, first[a], end[b - 1], b - a, None, None)
                         for a, b in shared_spans(words, others, places)]
-                for a, b in places:
+                for a, b in outer_places(words, others, places):
                     beside.update((r.row, *w) for w in open_windows(words, others, a, b))
                     beside.update((r.head, *w) for w in open_windows(others, words, b, a))
             out += [(row, None, None, None, None, None, None, window, at) for row, window, at in beside]
@@ -216,8 +263,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     document before it has it too. Bytes count in the UTF-8 text. ``component``
     names the cluster of documents that repeated passages connect.
 
-    Paragraphs are compared with the first of their band only. Texts that share 50
-    words which this first one lacks are then found by those very words.
+    A passage may differ in a few words, as long as its five-word windows are 75 %
+    alike. Seeds are compared with their first place only. Texts that share 50 words
+    which this first one lacks are then found by those very words.
 
     A passage repeated within one document is found as well. Null and short texts
     have no passages. Null ids are allowed. Rows that repeat both id and text
