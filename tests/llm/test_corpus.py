@@ -84,6 +84,14 @@ def test_outliers_go_and_clean_texts_stay(spark):
     assert judge_quality(empty(spark)).count() == 0
 
 
+def test_a_small_source_is_judged_with_its_whole_language(spark):
+    rows = [(k, " ".join(prose(1000 + k, 40 + k)), "en", "large", 0, "r") for k in range(150)]
+    rows += [(200 + k, " ".join(w + "$$$" for w in prose(2000 + k, 80)), "en", "small", 0, "r") for k in range(20)]
+    rows += [(300, " ".join(w + "$$$" for w in prose(3000, 80)), "de", "single", 0, "r")]
+    kept = keep_good_texts(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id for r in kept.collect()} == set(range(150))
+
+
 def test_rates_meet_the_targets(spark):
     rows = spark.createDataFrame([(100, [0.9, 0.1]), (50, [0.2, 0.8]), (50, [0.0, 1.0])] * 20,
                                  "tokens bigint, posterior array<double>")

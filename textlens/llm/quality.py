@@ -86,16 +86,34 @@ def _transformed(rows: DataFrame) -> DataFrame:
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
-    """``rows`` with the ``scope`` they are judged in: source, language or all."""
+    """``rows`` with the ``scope`` they are judged in: source, language or all.
+
+    ``feeds`` lists the scopes whose estimates a row takes part in: a language's
+    come from all its sources, and those of all from the whole table.
+    """
     sources = rows.groupBy("lang", "source").agg(F.count("*").alias("n_source"))
     languages = sources.groupBy("lang").agg(F.sum("n_source").alias("n_lang"))
     scopes = sources.alias("s").join(languages.alias("l"),
                                      F.col("s.lang").eqNullSafe(F.col("l.lang")))
-    scope = (F.when(F.col("n_source") >= MIN_GROUP_ROWS, F.to_json(F.struct("s.lang", "s.source")))
-             .when(F.col("n_lang") >= MIN_GROUP_ROWS, F.to_json(F.struct("s.lang"))).otherwise("all"))
+
+    def name(*columns: str) -> Column:
+        return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+    own, language = name("s.lang", "s.source"), name("s.lang")
+    scope = (F.when(F.col("n_source") >= MIN_GROUP_ROWS, own)
+             .when(F.col("n_lang") >= MIN_GROUP_ROWS, language).otherwise("all"))
     named = write_table(scopes.select(F.col("s.lang").alias("scope_lang"),
-                                      F.col("s.source").alias("scope_source"), scope.alias("scope")),
+                                      F.col("s.source").alias("scope_source"), scope.alias("scope"),
+                                      F.array(own, language, F.lit("all")).alias("wider")),
                         "quality_scopes")
+    feeds = write_table(
+        named.select("scope_lang", "scope_source", F.explode("wider").alias("scope"))
+        .join(named.select("scope").distinct(), "scope", "left_semi")
+        .groupBy("scope_lang", "scope_source").agg(F.collect_list("scope").alias("feeds")),
+        "quality_feeds")
+    named = named.alias("n").join(feeds.alias("f"), F.col("n.scope_lang").eqNullSafe(F.col("f.scope_lang"))
+                                  & F.col("n.scope_source").eqNullSafe(F.col("f.scope_source"))).select(
+        "n.scope_lang", "n.scope_source", "n.scope", "f.feeds")
     return rows.join(named, rows["lang"].eqNullSafe(named["scope_lang"])
                      & rows["source"].eqNullSafe(named["scope_source"])).drop("scope_lang", "scope_source")
 
@@ -174,7 +192,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     rows = write_table(_transformed(counted), "text_statistics")
     scoped = write_table(_grouped(rows.where("not base_failed")), "quality_rows")
-    judged = _distances(scoped, robust_estimates(scoped))
+    estimates = robust_estimates(scoped.withColumn("scope", F.explode("feeds")).drop("feeds"))
+    judged = _distances(scoped.drop("feeds"), estimates)
     out = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     failed = rows.where("base_failed").select(*out, F.lit(False).alias("kept"),
                                               F.lit(None).cast("double").alias("distance"), "row")
