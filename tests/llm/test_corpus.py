@@ -125,6 +125,26 @@ def test_licences_are_found_and_other_lines_left(spark):
     assert find_licenses(empty(spark)).count() == 0
 
 
+def test_wrapped_licence_notices_are_found(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal\n"
+               "in the Software without restriction, including without limitation the rights\n"
+               "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+               "copies of the Software, and to permit persons to whom the Software is\n"
+               "furnished to do so, subject to the following conditions:",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n"
+               "modification, are permitted provided that the following conditions are met:",
+        "gpl": "This program is free software: you can redistribute it and/or modify\n"
+               "it under the terms of the GNU General Public License as published by\n"
+               "the Free Software Foundation, either version 3 of the License, or\n"
+               "(at your option) any later version."}
+    texts = [f"{' '.join(prose(k, 30))}\n\n{notice}\n\nend" for k, notice in enumerate(notices.values())]
+    texts += ["\n".join(" ".join(prose(900 + 3 * k + line, 12)) for line in range(3)) for k in range(60)]
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in find_licenses(frame(spark, texts)).collect())
+    assert found == [(k, 2, family) for k, family in enumerate(notices)]
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     docs = frame(spark, [" ".join(prose(k, 30 + k % 50)) for k in range(400)] + ["same text"] * 300)
     rows = shard_documents(docs.where("doc_id is null or doc_id <> 906"), 8).collect()

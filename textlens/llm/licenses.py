@@ -35,7 +35,12 @@ TEMPLATES = {
             "Released under the GPL, version 2 or later."],
     "mit": ["Released under the MIT License.", "This project is licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files, to deal in the Software without restriction."],
+            "software and associated documentation files, to deal in the Software without restriction.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+            "software and associated documentation files (the \"Software\"), to deal in the Software "
+            "without restriction, including without limitation the rights to use, copy, modify, merge, "
+            "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
+            "to whom the Software is furnished to do so, subject to the following conditions:"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
             "Licensed under the Mozilla Public License, version 2.0."],
     "public_domain": ["This work is dedicated to the public domain.", "Released under CC0 1.0 Universal.",
@@ -69,10 +74,34 @@ def _terms(words: Column) -> Column:
     return F.concat(words, F.filter(pairs, lambda p: F.instr(p, " ") > 0))
 
 
+def _has_word(text: Column) -> Column:
+    return F.length(F.translate(text, " " + BREAKS, "")) > 0
+
+
 def paragraphs_of(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, text`` of every line with a word, numbered from 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    return lines.where(F.length(F.translate("text", " " + BREAKS, "")) > 0)
+    """``doc_id, paragraph, text`` of every line with a word, and of every run of them.
+
+    A run is two or more such lines without a blank one between. ``paragraph`` is the
+    number of the line, or of the run's first line, from 0.
+    """
+    lines = docs.select("doc_id", F.split("text", "\n").alias("lines")).withColumn(
+        "full", F.transform("lines", _has_word))
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+
+    def full(at: Column) -> Column:
+        return F.coalesce(F.get("full", at), F.lit(False))
+
+    lines = lines.where("lines is not null").select(
+        "doc_id", "lines", F.filter(places, full).alias("single"),
+        F.filter(places, lambda at: full(at) & ~full(at - 1)).alias("first"),
+        F.filter(places, lambda at: full(at) & ~full(at + 1)).alias("last"))
+    runs = F.filter(F.zip_with("first", "last", lambda a, b: F.struct(a.alias("first"), b.alias("last"))),
+                    lambda run: run["last"] > run["first"])
+    single = F.transform("single", lambda at: F.struct(at.alias("paragraph"), F.get("lines", at).alias("text")))
+    joined = F.transform(runs, lambda run: F.struct(
+        run["first"].alias("paragraph"),
+        F.array_join(F.slice("lines", run["first"] + 1, run["last"] - run["first"] + 1), "\n").alias("text")))
+    return lines.select("doc_id", F.inline(F.concat(single, joined)))
 
 
 def _examples(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -98,7 +127,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """Licence notices in ``docs`` (``doc_id, text``).
 
     Returns one row per paragraph that is one: ``doc_id, paragraph, family,
-    probability, template_share, text``. A paragraph is a line of the text.
+    probability, template_share, text``. A paragraph is a line of the text, or a run
+    of lines between blank ones, as notices are often wrapped.
 
     A logistic classifier over single words and word pairs tells licence families
     from each other and from all other text. Its probability must exceed what all
@@ -133,8 +163,16 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     templates = (templates.select("label", "family",
                                   F.array_distinct(_words(F.col("template"))).alias("own"))
                  .groupBy("label", "family").agg(F.collect_list("own").alias("templates")))
-    share = F.array_max(F.transform("templates", lambda own: F.size(F.array_intersect(own, F.col("words")))
-                                    / F.size(own)))
+
+    def share_of(own: Column, words: Column) -> Column:
+        return F.size(F.array_intersect(own, words)) / F.size(own)
+
+    # A notice that stands whole on one line is reported for that line only.
+    single = F.when(F.instr("text", "\n") > 0, F.transform(F.split("text", "\n"), _words))
+    found = found.withColumn("line_words", F.coalesce(single, F.array().cast("array<array<string>>")))
+    share = F.array_max(F.transform("templates", lambda own: F.when(
+        F.exists("line_words", lambda words: share_of(own, words) >= MIN_TEMPLATE_SHARE), 0.0)
+        .otherwise(share_of(own, F.col("words")))))
     return (found.join(F.broadcast(templates), "label").withColumn("template_share", share)
             .where(F.col("template_share") >= MIN_TEMPLATE_SHARE)
             .select("doc_id", "paragraph", "family", F.col("chance").alias("probability"),
