@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, empty, odd_documents, prose
 from textlens.llm.components import components
+from textlens.llm.hashing import words_of
 from textlens.llm.near_duplicates import (_candidate_groups, estimate_similarity, keep_one_of_each_group,
                                           near_duplicates, registers_of)
 
@@ -75,6 +76,16 @@ def test_estimate_is_close_and_sketches_merge():
     assert abs(estimate_similarity(a[None], b[None], size, size)[0] - 0.6) < 0.15
 
 
+def test_long_texts_are_hashed_by_whole_words():
+    words = [b"ab", b"x" * 2_500_000, *(b"w%d" % k for k in range(300_000)), b"y" * 1_100_000]
+    single = [words_of(w)[0][0] for w in words[:50] + words[-1:]]
+    for space in (b" ", b"\r", b"\v", b"\f"):
+        data = space.join(words)
+        hashes, start, end = words_of(data)
+        assert [data[a:b] for a, b in zip(start, end)] == words
+        assert [*hashes[:50], hashes[-1]] == single
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 150)] + [(7, 7), (None, 3)]
     found = components(spark.createDataFrame(links, "a int, b int"), "a", "b")

@@ -7,6 +7,8 @@ hash alike in every text, process and run.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 PIECE_BYTES = 1 << 20
@@ -25,6 +27,8 @@ _INVERSE = _powers(pow(_BASE, -1, 1 << 64), PIECE_BYTES + 1)
 _BYTE_CODES = np.random.default_rng(20250101).integers(1, _MASK, 256, dtype=np.uint64)
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+_SPACES = tuple(bytes([k]) for k in np.flatnonzero(~_IN_WORD))
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _NEXT_WORD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -40,24 +44,28 @@ def _piece_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside[1:-1] = _IN_WORD.take(data)
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[0::2], edges[1::2]
+    power, inverse = _POWER, _INVERSE
+    if len(data) > PIECE_BYTES:
+        power, inverse = (_powers(base, len(data) + 1) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES.take(data) * _POWER[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _INVERSE[start]), start, end
+    np.cumsum(_BYTE_CODES.take(data) * power[:len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start]), start, end
 
 
 def words_of(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end byte of every word of UTF-8 ``data``.
 
     Long texts are taken in pieces that end at white space, so the working
-    memory does not grow with the text. A single word longer than a piece is
-    hashed as its pieces, each a word of its own.
+    memory does not grow with the text. A piece without white space is extended to
+    the end of its word.
     """
     found, at = [], 0
     while at < len(data):
         stop = min(at + PIECE_BYTES, len(data))
         if stop < len(data):
-            cut = max(data.rfind(space, at, stop) for space in (b" ", b"\n", b"\t"))
-            stop = cut + 1 if cut > at else stop
+            cut = max(data.rfind(space, at, stop) for space in _SPACES)
+            following = None if cut >= at else _SPACE.search(data, stop)
+            stop = cut + 1 if cut >= at else following.start() if following else len(data)
         hashes, start, end = _piece_words(np.frombuffer(data, np.uint8, stop - at, at))
         found.append((hashes, start + at, end + at))
         at = stop
