@@ -87,7 +87,7 @@ def test_empty_text_rejected_as_empty(spark):
 
 @pytest.fixture(scope="module")
 def features(spark, corpus):
-    _, _, clean, tokens, _ = corpus
+    _, stop, clean, _, _ = corpus
     scores = spark.createDataFrame(SCORES, "word string, value int")
     polarity = spark.createDataFrame(
         [(w, "positive" if v > 0 else "negative") for w, v in SCORES],
@@ -96,7 +96,7 @@ def features(spark, corpus):
     emotion = spark.createDataFrame([("panic", "fear"), ("panic", "fear"), ("attack", "fear"),
                                      ("attack", "anger")], "word string, sentiment string")
     profile = sentiment.word_profile(scores, polarity, emotion)
-    return sentiment.sentiment_features(clean, tokens, profile)
+    return sentiment.sentiment_features(clean, stop, profile)
 
 
 def test_sentiment_features(features):

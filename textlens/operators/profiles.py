@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions.text import BAND_EDGES, BAND_LABELS, score_band_index, score_band_label
 from textlens.operators.joins import join_null_safe
+from textlens.session import write_table
 
 
 def mean_by_label(features: DataFrame, value: str, name: str) -> DataFrame:
@@ -70,7 +71,8 @@ def box_stats(df: DataFrame, value: str, by: str = "label") -> tuple[DataFrame,
     integers, so that table stays small at any scale. Outliers lie strictly
     beyond 1.5 IQR from the box; whiskers reach the most extreme non-outliers
     and never end inside the box. Only the outlier listing reads the rows
-    again, against the per-group fences (one row per group).
+    again. The fences, one row per group, are written first, so that Spark
+    broadcasts them by their real size instead of shuffling the rows by group.
     """
     hist = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("_n"))
     q = hist.groupBy(by).agg(
@@ -80,6 +82,7 @@ def box_stats(df: DataFrame, value: str, by: str = "label") -> tuple[DataFrame,
                  F.col("_q")[2].alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
+    q = write_table(q, "box_fences")
     fences = q.select(by, "_lo", "_hi")
     v = F.col(value)
     outside = (v < F.col("_lo")) | (v > F.col("_hi"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlens.functions.text import signed_log
+from textlens.functions.text import NOISE_WORDS, is_countable_word, signed_log, word_matches
 
 # Emotion categories of the emotion lexicon, in output order.
 EMOTIONS = ("anger", "anticipation", "disgust", "fear", "joy", "negative", "positive",
@@ -77,27 +77,6 @@ def word_profile(word_scores: DataFrame, polarity_words: DataFrame,
     return merged.groupBy("word").agg(*aggs)
 
 
-def matched_tokens(tokens: DataFrame, profile: DataFrame) -> DataFrame:
-    """Tokens that are lexicon words, each with its word's profile."""
-    return tokens.join(profile, "word", "inner")
-
-
-def post_lexicon_sums(tokens: DataFrame, profile: DataFrame,
-                      emotions=EMOTIONS) -> DataFrame:
-    """Per post with at least one lexicon word: summed scores and hit counts.
-
-    ``afinn_hits`` counts occurrences matching a scored entry, ``positive`` and
-    ``negative`` occurrences of polarity words, and one column per emotion.
-    """
-    m = matched_tokens(tokens, profile)
-    aggs = [F.sum("afinn_value").alias("afinn_score"),
-            F.sum("afinn_rows").alias("afinn_hits"),
-            F.sum("pol_positive").cast("bigint").alias("positive"),
-            F.sum("pol_negative").cast("bigint").alias("negative")]
-    aggs += [F.sum(f"emo_{e}").cast("bigint").alias(e) for e in emotions]
-    return m.groupBy("post_id", "label").agg(*aggs)
-
-
 def post_afinn_score(tokens: DataFrame, word_scores: DataFrame) -> DataFrame:
     """``post_id, label, hits, afinn_score`` for posts with a scored word."""
     scored = word_scores.groupBy("word").agg(F.sum(F.col("value").cast("bigint")).alias("v"),
@@ -131,35 +110,28 @@ def post_emotion_counts(tokens: DataFrame, emotion_words: DataFrame,
         *[F.sum(e).cast("bigint").alias(e) for e in emotions])
 
 
-def sentiment_features(clean: DataFrame, tokens: DataFrame, profile: DataFrame,
+def sentiment_features(clean: DataFrame, stop_words: DataFrame, profile: DataFrame,
                        emotions=EMOTIONS) -> DataFrame:
     """One row per cleaned post: ``post_id, label`` and the sixteen predictors.
 
-    Matched tokens and one zero row per post are unioned and summed in a single
-    aggregation by post, so a post without hits still gets a row (all zeros)
-    and no join with the posts table is needed.
+    What must not count (stop words, noise, short words) leaves the small lexicon,
+    not the posts' words, so one left join scores all words and keeps posts without
+    a hit. The posts are read once and only shuffled as one partial sum per post.
     """
-    m = matched_tokens(tokens, profile)
-    token_rows = m.select(
-        "post_id", "label", F.lit(None).cast("int").alias("word_count"),
-        F.col("afinn_value").alias("afinn"),
-        F.col("pol_positive").alias("pos"), F.col("pol_negative").alias("neg"),
-        *[F.col(f"emo_{e}").alias(e) for e in emotions])
-    post_rows = clean.select(
-        "post_id", "label", "word_count", F.lit(0).cast("bigint").alias("afinn"),
-        F.lit(0).alias("pos"), F.lit(0).alias("neg"), *[F.lit(0).alias(e) for e in emotions])
-    summed = token_rows.unionByName(post_rows).groupBy("post_id", "label").agg(
-        F.max("word_count").alias("word_count"), F.sum("afinn").alias("afinn"),
-        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
-        *[F.sum(e).alias(e) for e in emotions])
+    counted = profile.where(is_countable_word("word") & ~F.col("word").isin(*NOISE_WORDS))
+    lexicon = counted.join(stop_words.select("word").distinct(), "word", "left_anti")
+    words = clean.select("post_id", "label", "word_count", F.explode_outer(word_matches("text")).alias("word"))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+    summed = words.join(lexicon, "word", "left").groupBy("post_id", "label", "word_count").agg(
+        total("afinn_value").alias("afinn_score"), total("pol_positive").alias("bing_positive"),
+        total("pol_negative").alias("bing_negative"), *[total(f"emo_{e}").alias(f"nrc_{e}") for e in emotions])
     return summed.select(
-        "post_id", "label", F.col("word_count").cast("int"),
-        F.col("afinn").cast("bigint").alias("afinn_score"),
-        signed_log("afinn").alias("log_afinn"),
-        F.col("pos").cast("bigint").alias("bing_positive"),
-        F.col("neg").cast("bigint").alias("bing_negative"),
-        (F.col("pos") - F.col("neg")).cast("bigint").alias("bing_net"),
-        *[F.col(e).cast("bigint").alias(f"nrc_{e}") for e in emotions])
+        "post_id", "label", "word_count", "afinn_score", signed_log("afinn_score").alias("log_afinn"),
+        "bing_positive", "bing_negative", (F.col("bing_positive") - F.col("bing_negative")).alias("bing_net"),
+        *[f"nrc_{e}" for e in emotions])
 
 
 def lexicon_coverage(tokens: DataFrame, profile: DataFrame) -> DataFrame:

@@ -53,12 +53,13 @@ def group_tfidf(counts: DataFrame, doc: str, term: str = "word") -> DataFrame:
     document (a null ``doc`` is one more document).
 
     tf = n / document total, idf = ln(N / df) with N documents in the table and
-    df documents using the term. Document totals are one row per document and
-    are joined back (adaptive execution broadcasts them when small); df comes
-    from a window per term, whose rows are at most one per document. idf is
-    computed once per row before tf_idf reuses it, so N is counted once.
+    df documents using the term. The counts and then the documents' totals are
+    written first, so that Spark knows the size of the totals and broadcasts them
+    instead of shuffling the counts by document; df comes from a window per term,
+    whose rows are at most one per document.
     """
-    totals = counts.groupBy(doc).agg(F.sum("n").alias("_total"))
+    counts = write_table(counts, "group_term_counts")
+    totals = write_table(counts.groupBy(doc).agg(F.sum("n").alias("_total")), "group_totals")
     n_docs = totals.select(F.count(F.lit(1))).scalar()
     with_df = counts.withColumn("_df", F.count(F.lit(1)).over(Window.partitionBy(term)))
     with_idf = with_df.select(doc, term, "n", F.log(n_docs.cast("double") / F.col("_df"))
@@ -111,8 +112,8 @@ def word_cloud_terms(tokens: DataFrame, max_words: int = 80, min_freq: int = 3,
     Terms below ``min_freq`` are dropped unless no term of the label reaches it.
     Order is count descending, then term; ``position`` is the 1-based place.
     """
-    counts = term_counts_by(tokens, ["label"], term)
-    top = counts.groupBy("label").agg(F.max("n").alias("_max"))
+    counts = write_table(term_counts_by(tokens, ["label"], term), "group_term_counts")
+    top = write_table(counts.groupBy("label").agg(F.max("n").alias("_max")), "group_maxima")
     joined = join_null_safe(counts, top, "label")
     kept = joined.where((F.col("n") >= min_freq) | (F.col("_max") < min_freq))
     w = Window.partitionBy("label").orderBy(F.desc("n"), F.asc(term))

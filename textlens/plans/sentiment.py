@@ -2,9 +2,8 @@
 by label: does sentiment tell the labels apart?
 
 :func:`post_sentiment_features` writes the features table (one row of sixteen
-predictors per cleaned post); the per-label summaries read that written table,
-so tokenizing and matching run once per job even where a summary scans the
-features twice.
+predictors per cleaned post). The per-label summaries only compute the features
+they need, and write one first where they read it more than once.
 """
 
 from __future__ import annotations
@@ -28,16 +27,23 @@ def word_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(posts: DataFrame, stop_words: DataFrame, profile: DataFrame) -> DataFrame:
     """Sentiment features of any posts table (``post_id, statement, status``)."""
-    clean = text_ops.clean_posts(posts)
-    tokens = text_ops.tokenize_posts(clean, stop_words)
-    return ops.sentiment_features(clean, tokens, profile)
+    return ops.sentiment_features(text_ops.clean_posts(posts), stop_words, profile)
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features, not written: what a summary does not use is never computed."""
+    return build_features(read_posts(spark, data_dir), read_stop_words(spark, data_dir),
+                          word_profile(spark, data_dir))
+
+
+def _feature(spark: SparkSession, data_dir: str, value: str) -> DataFrame:
+    """One written feature, for summaries that read it more than once."""
+    return write_table(_features(spark, data_dir).select("post_id", "label", value), value)
 
 
 def post_sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the features table: one row of sixteen predictors per cleaned post."""
-    features = build_features(read_posts(spark, data_dir), read_stop_words(spark, data_dir),
-                              word_profile(spark, data_dir))
-    return write_table(features, "sentiment_features")
+    return write_table(_features(spark, data_dir), "sentiment_features")
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,42 +85,42 @@ def sentiment_word_contributions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def mean_afinn_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.mean_by_label(post_sentiment_features(spark, data_dir), "afinn_score",
+    return profiles.mean_by_label(_features(spark, data_dir), "afinn_score",
                                   "mean_afinn")
 
 
 def mean_net_sentiment_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.mean_by_label(post_sentiment_features(spark, data_dir), "bing_net",
+    return profiles.mean_by_label(_features(spark, data_dir), "bing_net",
                                   "mean_bing_net")
 
 
 def emotion_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.emotion_profile(post_sentiment_features(spark, data_dir))
+    return profiles.emotion_profile(_features(spark, data_dir))
 
 
 def emotion_heatmap_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.emotion_means(post_sentiment_features(spark, data_dir),
+    return profiles.emotion_means(_features(spark, data_dir),
                                   ("anger", "fear", "sadness", "joy", "trust"), "value")
 
 
 def log_afinn_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.box_stats(post_sentiment_features(spark, data_dir), "log_afinn")[0]
+    return profiles.box_stats(_feature(spark, data_dir, "log_afinn"), "log_afinn")[0]
 
 
 def log_afinn_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.box_stats(post_sentiment_features(spark, data_dir), "log_afinn")[1]
+    return profiles.box_stats(_feature(spark, data_dir, "log_afinn"), "log_afinn")[1]
 
 
 def afinn_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.histogram(post_sentiment_features(spark, data_dir), "afinn_score", 40)
+    return profiles.histogram(_feature(spark, data_dir, "afinn_score"), "afinn_score", 40)
 
 
 def afinn_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.band_counts(post_sentiment_features(spark, data_dir), "afinn_score")
+    return profiles.band_counts(_features(spark, data_dir), "afinn_score")
 
 
 def log_afinn_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.band_counts(post_sentiment_features(spark, data_dir), "log_afinn")
+    return profiles.band_counts(_features(spark, data_dir), "log_afinn")
 
 
 _EMO = ops.EMOTIONS

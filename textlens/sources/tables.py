@@ -21,6 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """What changes when a table's files do: their rows and their latest time of change."""
+    files = read_table(spark, data_dir, name).select("_metadata.file_modification_time")
+    return tuple(files.agg(F.count("*"), F.max("file_modification_time")).first())
+
+
 def spread_by_post(df: DataFrame) -> DataFrame:
     """Hash-partition by ``post_id`` when the scan gives fewer tasks than cores.
 

@@ -8,6 +8,8 @@ Lexicons and stop words are static tables joined to each micro-batch.
   folder. After a failure Spark re-runs an uncommitted batch with the same id
   and the same input, and the overwrite of that folder replaces any partial
   output: no post is lost or written twice.
+* :func:`start_post_classes` predicts each post's label in the same way, with a
+  saved classifier.
 * :func:`start_label_word_counts` keeps running counts per (label, word) in
   Spark's state store (``update`` mode), checkpointed for restart. Each batch
   appends the keys it changed, with their new totals, to its own
@@ -20,6 +22,8 @@ paths are given.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,9 +56,7 @@ def start_post_sentiment(posts: DataFrame, stop_words: DataFrame, profile: DataF
     stop = stop_words.select("word").distinct()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        clean = text_ops.clean_posts(batch)
-        tokens = text_ops.tokenize_posts(clean, stop)
-        features = sentiment_features(clean, tokens, profile)
+        features = sentiment_features(text_ops.clean_posts(batch), stop, profile)
         features.write.mode("overwrite").parquet(_batch_folder(output, batch_id))
 
     writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -63,10 +65,30 @@ def start_post_sentiment(posts: DataFrame, stop_words: DataFrame, profile: DataF
 
 
 def read_post_sentiment(spark: SparkSession, output: str) -> DataFrame:
-    """The feature table the stream has written so far."""
+    """The rows that a stream with a row per post has written so far."""
     return spark.read.parquet(output).drop(BATCH_COLUMN)
 
 
+def start_post_classes(posts: DataFrame, stop_words: DataFrame, profile: DataFrame, model_path: str,
+                       output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that predicts every post's label with a saved sentiment classifier.
+
+    Rows of ``post_id, label, prediction, probability`` land under ``output``. Each
+    depends on its own post alone, so a repeated batch writes the same rows again.
+    """
+    stop, model = stop_words.select("word").distinct(), PipelineModel.load(model_path)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        scored = model.transform(sentiment_features(text_ops.clean_posts(batch), stop, profile))
+        scored.select("post_id", "label", F.col("predicted_label").alias("prediction"),
+                      F.array_max(vector_to_array("probability")).alias("probability")
+                      ).write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+
+    writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def start_label_word_counts(posts: DataFrame, stop_words: DataFrame, output: str,
                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the running-count stream; changed totals land under ``output``."""
