@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from textlens.llm import embeddings
 from textlens.llm.embeddings import embedding_groups
@@ -36,12 +37,27 @@ def expected(rows: list[tuple]) -> list[tuple]:
     return sorted(((r[0], n, ids[g], r[0] == ids[g]) for r, n, g in zip(rows, links, group)), key=str)
 
 
-def test_groups_match_all_cosines(spark, monkeypatch):
+@pytest.mark.parametrize("exact", [False, True])
+def test_groups_match_all_cosines(spark, monkeypatch, exact):
     rows = vectors()
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
-    assert sorted(map(tuple, embedding_groups(table).collect()), key=str) == expected(rows)
+    assert sorted(map(tuple, embedding_groups(table, exact).collect()), key=str) == expected(rows)
     monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 16)
-    assert sorted(map(tuple, embedding_groups(table).collect()), key=str) == expected(rows)
+    assert sorted(map(tuple, embedding_groups(table, exact).collect()), key=str) == expected(rows)
+
+
+def test_recall_of_hard_links(spark):
+    rnd = np.random.default_rng(9)
+    rows = rnd.normal(size=(16_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = rnd.normal(size=(2000, 64))
+    aside -= (aside * rows[:2000]).sum(axis=1, keepdims=True) * rows[:2000]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = np.linspace(0.9001, 0.95, 2000)[:, None]
+    rows = np.concatenate([rows, cosine * rows[:2000] + np.sqrt(1 - cosine ** 2) * aside])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id bigint, embedding array<double>")
+    found = embedding_groups(table).where("vec_id >= 16000 AND component_id = vec_id - 16000").count()
+    assert found >= 0.99 * 2000
 
 
 def test_empty_table(spark):

@@ -15,10 +15,12 @@ from textlens.session import write_table
 from textlens.sources.tables import read_table
 
 MIN_COSINE = 0.9
-#: The cells' centres are fitted on at most so many distinct vectors. Which links
-#: are found does not depend on the centres, only how evenly the work is spread.
+#: The cells' centres are fitted on at most so many distinct vectors.
 FIT_VECTORS = 16_384
 MAX_CELLS = 4096
+#: Cells in which a vector is compared, its own included. Of pairs of random vectors
+#: with a cosine of exactly 0.9, the hardest to meet, 12 of 112 cells find 99.9 %.
+VISITED_CELLS = 12
 #: Vectors on either side of one blocked product.
 BLOCK_VECTORS = 2048
 
@@ -72,12 +74,13 @@ def _packed(vectors: DataFrame) -> DataFrame:
         pack, "vec_id bigint, vector binary, key binary")
 
 
-def _dealt_to_cells(classes: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
-    """Each vector in its own cell, and as a visitor in cells whose border is near.
+def _dealt_to_cells(classes: DataFrame, centres: np.ndarray, reach: float | None) -> DataFrame:
+    """Each vector in its own cell, and as a visitor in other cells where it may meet links.
 
-    Of two vectors with a cosine of at least ``MIN_COSINE`` in different cells, one
-    lies within half their distance of the border between the cells. It visits the
-    other's cell, so every link is met where one of the two is at home.
+    Without a ``reach`` it visits the ``VISITED_CELLS`` whose centres are nearest. With
+    one it visits all cells whose border is within reach: of two vectors with a
+    cosine of at least ``MIN_COSINE`` in different cells, one lies within half their
+    distance of the border between the cells, so no link can be missed.
     """
     shared = classes.sparkSession.sparkContext.broadcast(centres)
 
@@ -87,41 +90,44 @@ def _dealt_to_cells(classes: DataFrame, centres: np.ndarray, reach: float) -> Da
             length = batch["vector"].str.len()
             for size, same in batch.groupby(length):
                 if size != centres.shape[1] * 8:
-                    yield same.assign(cell=-int(size), home=-int(size))
+                    yield same.assign(cell=-int(size), home=-int(size), visits=b"")
                     continue
                 for at in range(0, len(same), 1024):
                     some = same.iloc[at:at + 1024]
                     rows = unit_rows(some["vector"].tolist())
-                    home = (rows @ centres.T).argmax(axis=1)
-                    row, cell = np.nonzero(border_distances(rows, home, centres) <= reach)
-                    yield some.iloc[row].assign(cell=cell, home=home[row])
+                    scores = rows @ centres.T
+                    home = scores.argmax(axis=1)
+                    if reach is None:
+                        last = min(VISITED_CELLS, len(centres))
+                        visited = scores >= np.partition(scores, -last, axis=1)[:, [-last]]
+                    else:
+                        visited = border_distances(rows, home, centres) <= reach
+                    row, cell = np.nonzero(visited)
+                    packed = np.array([v.tobytes() for v in np.packbits(visited, axis=1)], dtype=object)
+                    yield some.iloc[row].assign(cell=cell, home=home[row], visits=packed[row])
 
     return classes.select("key", "vector", "n").mapInPandas(
-        deal, "key binary, vector binary, n bigint, cell int, home int")
+        deal, "key binary, vector binary, n bigint, cell int, home int, visits binary")
 
 
-def block_links(rows: np.ndarray, home: np.ndarray, cell: int, side: np.ndarray | None,
-                centres: np.ndarray, reach: float) -> np.ndarray:
-    """Which pairs of rows are links that this cell and block have to count."""
-    linked = rows @ rows.T >= MIN_COSINE
-    linked = np.triu(linked, 1)
+def block_links(rows: np.ndarray, home: np.ndarray, visits: list[bytes], cell: int,
+                side: np.ndarray | None) -> np.ndarray:
+    """Which pairs of rows are links that this cell and block have to count.
+
+    Only vectors at home in the cell are compared with all others in it. Two vectors
+    that visit each other's cells would meet twice, and count in the first cell.
+    """
+    hosts, linked = np.flatnonzero(home == cell), np.zeros((len(rows), len(rows)), dtype=bool)
+    linked[hosts] = rows[hosts] @ rows.T >= MIN_COSINE
     if side is not None:
         linked &= side[:, None] != side
-    x, y = np.nonzero(linked)
-    here = (home[x] == cell) | (home[y] == cell)
-    apart = np.flatnonzero(here & (home[x] != home[y]))
-    if len(apart):
-        guest = np.where(home[x[apart]] == cell, y[apart], x[apart])
-        host = np.where(home[x[apart]] == cell, x[apart], y[apart])
-        other = home[guest]
-        width = np.sqrt(np.maximum(2 - 2 * (centres[other] @ centres[cell]), 1e-18))
-        gap = (rows[host] * (centres[cell] - centres[other])).sum(axis=1) / width
-        margin = (rows[guest] * (centres[other] - centres[cell])).sum(axis=1) / width
-        met_twice = (gap <= reach) & (margin <= reach)
-        here[apart[met_twice & (other < cell)]] = False
-    out = np.zeros_like(linked)
-    out[x[here], y[here]] = True
-    return out | out.T
+    before = np.flatnonzero(home < cell)
+    if len(before) and len(hosts):
+        visited = np.unpackbits(np.frombuffer(b"".join(visits[k] for k in hosts), np.uint8).reshape(len(hosts), -1),
+                                axis=1)
+        linked[np.ix_(hosts, before)] &= visited[:, home[before]] == 0
+    np.fill_diagonal(linked, False)
+    return linked | linked.T
 
 
 def group_heads(linked: np.ndarray) -> np.ndarray:
@@ -139,7 +145,7 @@ def group_heads(linked: np.ndarray) -> np.ndarray:
     return head
 
 
-def embedding_groups(vectors: DataFrame) -> DataFrame:
+def embedding_groups(vectors: DataFrame, exact: bool = False) -> DataFrame:
     """One row per row of ``vectors`` (``vec_id, embedding``) with its group of near copies.
 
     Returns ``vec_id, n_links, component_id, kept``. Vectors are linked when their
@@ -151,6 +157,10 @@ def embedding_groups(vectors: DataFrame) -> DataFrame:
     component, link with nothing and are kept; so are vectors of different length
     with each other. Null ids take part but never name a group that has an id.
 
+    Vectors are compared in the cells nearest to them, which can miss a few links
+    close to 0.9 in large tables of unrelated vectors. With ``exact`` they visit every
+    cell that could hold a link; in many dimensions that is a large part of all cells.
+
     Equal vectors are one class before anything is compared. A crowded cell is
     dealt into blocks, and each pair of blocks is a task of its own that returns
     a count and one link per vector, not its pairs.
@@ -165,7 +175,7 @@ def embedding_groups(vectors: DataFrame) -> DataFrame:
     sample = [v for v in sample if len(v) == usual]
     cells = min(MAX_CELLS, int(np.ceil(np.sqrt(max(classes.count(), 1)) / 2)))
     centres = spherical_centres(unit_rows(sample), cells) if sample else np.ones((1, 1))
-    reach = float(np.sqrt(2 - 2 * MIN_COSINE) / 2 + 1e-9)
+    reach = float(np.sqrt(2 - 2 * MIN_COSINE) / 2 + 1e-9) if exact else None
 
     dealt = write_table(_dealt_to_cells(classes, centres, reach), "vector_cells")
     blocks = write_table(dealt.groupBy("cell").agg(
@@ -174,12 +184,11 @@ def embedding_groups(vectors: DataFrame) -> DataFrame:
              .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    shared = spark.sparkContext.broadcast(centres)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         cell, split = group["cell"].iloc[0], group["low"].iloc[0] != group["high"].iloc[0]
-        linked = block_links(unit_rows(group["vector"].tolist()), group["home"].to_numpy(), cell,
-                             group["block"].to_numpy() if split else None, shared.value, reach)
+        linked = block_links(unit_rows(group["vector"].tolist()), group["home"].to_numpy(),
+                             group["visits"].tolist(), cell, group["block"].to_numpy() if split else None)
         some = linked.any(axis=1)
         key = group["key"].to_numpy()
         return pd.DataFrame({"key": key, "head": key[group_heads(linked)],
