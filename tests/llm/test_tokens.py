@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import SCHEMA, empty, odd_documents
 from textlens.llm.bpe import BytePairCodec, decode_tokens, encode_texts
-from textlens.llm.token_files import read_token_files, write_token_files
+from textlens.llm.token_files import WordEncoder, read_token_files, write_token_files
 from textlens.session import new_table_path
 
 BYTE_PAIRS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -35,6 +35,17 @@ def test_codec_matches_the_library_on_random_texts():
         assert codec.decode(codec.encode(text)) == text
 
 
+def test_words_match_the_library_on_random_texts():
+    library = Tokenizer.from_file(WORD_PAIRS)
+    with open(WORD_PAIRS, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), np.dtype("<u4"))
+    letters = [*map(chr, range(0x21, 0x250)), *"\u0301\u030c\u0331ΣσςЖ一\U0001f600", *"JTYHWabcé ,.!'s_%\"" * 30, *" " * 200]
+    rnd = random.Random(7)
+    texts = ["".join(rnd.choices(letters, k=rnd.randint(0, 60))) for _ in range(6000)]
+    for text in [*texts, "J\u030c H\u0331x T\u0308", "word,%%% Don't <|endoftext|>, <|ENDOFTEXT|>", "İstanbul Ñandú."]:
+        assert ids(encoder.encode(text)) == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_texts_come_back(spark):
     docs = spark.createDataFrame(odd_documents(), SCHEMA)
     coded = encode_texts(docs, BYTE_PAIRS)

@@ -25,7 +25,7 @@ CACHED_WORDS = 400_000
 NEVER = 1 << 62
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters by which a vocabulary file writes the 256 bytes."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in set(plain)]
@@ -37,7 +37,7 @@ class BytePairCodec:
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
-        vocabulary, letters = parsed["model"]["vocab"], _byte_letters()
+        vocabulary, letters = parsed["model"]["vocab"], byte_letters()
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.pieces = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         self.pieces |= {i: token.encode() for token, i in self.special.items()}

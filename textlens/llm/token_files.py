@@ -10,9 +10,10 @@ null. A table lists the shards with their width and first token.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -20,55 +21,66 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textlens.llm.bpe import byte_letters
 from textlens.llm.files import new_file, open_folder
 from textlens.session import new_table_path, write_table
 from textlens.sources.tables import read_table
 
 #: Encoded words a task remembers, some 200 bytes each.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+PUNCTUATION = punctuation.encode()
 NO_ID = np.iinfo(np.int64).min
 
 
-class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+def is_latin(word: str) -> bool:
+    """Whether a word is all Latin letters that stay single letters when lowered."""
+    return word.isalpha() and max(word) < "\u0250" and "\u0130" not in word
 
-    Right for tokenizers that drop white space and never merge across it. If the
-    tokenizer lowers all letters, a word is looked up in lower case, except in
-    texts that may spell out a special token such as ``<|endoftext|>``.
+
+class WordEncoder(dict):
+    """Encodes texts word by word, and remembers the packed ids of every word.
+
+    Right for byte-level tokenizers that drop white space and cut words before
+    punctuation. If the tokenizer lowers all letters, Latin words share the ids of
+    their lower-case form, which needs no normalizing. All else is left to the
+    tokenizer, as other letters can combine before they are lowered.
     """
 
     def __init__(self, definition: str, dtype: np.dtype):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.dtype, self.cache = Tokenizer.from_str(definition), dtype, {}
+        self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.folds_case = '"Lowercase"' in definition
         self.model = self.tokenizer.model
-
-    def _ids(self, word: bytes) -> list[int]:
-        """A word's ids; lower-case ASCII letters need no normalizing or cutting."""
-        if self.folds_case and word.isalpha() and word.islower():
-            return [token.id for token in self.model.tokenize(word.decode())]
-        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text, stem = word.decode(), word.rstrip(PUNCTUATION)
+        if self.folds_case and is_latin(text):
+            if (lowered := text.lower()) == text:
+                found = self._packed(t.id for t in self.model.tokenize(word.decode("latin-1").translate(self.letters)))
+            else:
+                found = self[lowered.encode()]
+        elif stem != word and is_latin(stem.decode()):
+            found = self[stem] + self[word[len(stem):]]
+        else:
+            found = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = found
+        return found
+
+    def _packed(self, ids: Iterable[int]) -> bytes:
+        return np.fromiter(ids, self.dtype).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a text; a null text has none."""
-        data = (text or "").encode("utf-8", "replace")
-        if self.folds_case and b"<|" not in data:
-            data = data.lower()
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        words = data.split()
-        for word in set(words):
-            if word not in self.cache:
-                if word[-1:] in b".," and word[:-1].isalpha():
-                    ids = self._ids(word[:-1]) + self._ids(word[-1:])
-                else:
-                    ids = self._ids(word)
-                self.cache[word] = np.array(ids, self.dtype).tobytes()
-        return b"".join(map(self.cache.__getitem__, words))
+        if len(self) > CACHED_WORDS:
+            for word in list(islice(self, CACHED_WORDS // 2)):
+                del self[word]
+        return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").split()))
 
 
 @lru_cache(maxsize=1)
