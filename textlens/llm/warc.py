@@ -8,9 +8,11 @@ responses in chunked transfer framing.
 from __future__ import annotations
 
 import gzip
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from itertools import chain
 
 import pandas as pd
@@ -21,6 +23,8 @@ from textlens.llm.files import new_file, open_folder
 from textlens.session import new_table_path, write_table
 from textlens.sources.tables import read_table
 
+#: The standard's name for revisits whose payload is that of an earlier record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Shorter payloads are always written in full.
 MIN_REVISIT_BYTES = 100
 SEGMENT_BYTES = 1 << 16
@@ -56,15 +60,15 @@ def unchunked(body: bytes) -> bytes:
         parts.append(body[end + 2:at - 2])
 
 
-def _record(kind: str, record_id: str, headers: dict[str, object], block: bytes) -> bytes:
-    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{record_id}>",
+def _record(kind: str, record_id: str, date: str, headers: dict[str, object], block: bytes) -> bytes:
+    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{record_id}>", f"WARC-Date: {date}",
              *(f"{k}: {v}" for k, v in headers.items() if v is not None),
              f"Content-Length: {len(block)}"]
     head = "WARC/1.1\r\n" + "\r\n".join(lines) + "\r\n\r\n"
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 1, mtime=0)
 
 
-def _segments(page: object, segment_bytes: int) -> Iterator[bytes]:
+def _segments(page: object, date: str, segment_bytes: int) -> Iterator[bytes]:
     """One page's record, or the segments it is cut into."""
     revisit = bool(page.revisit)
     block = HTTP_HEAD + (b"" if revisit else chunked((page.html or "").encode("utf-8", "replace")))
@@ -72,33 +76,38 @@ def _segments(page: object, segment_bytes: int) -> Iterator[bytes]:
     url = page.url and " ".join(page.url.split())
     headers = {"WARC-Target-URI": url, "WARC-Payload-Digest": f"sha256:{page.digest}",
                "WARC-Page-ID": None if pd.isna(page.page_id) else page.page_id,
-               "WARC-Refers-To-Page": page.original if revisit else None}
+               "WARC-Refers-To-Page": page.original if revisit else None,
+               "WARC-Profile": SAME_PAYLOAD if revisit else None,
+               "Content-Type": "application/http;msgtype=response"}
     kind = "revisit" if revisit else "response"
     if len(block) <= segment_bytes:
-        yield _record(kind, record_id, headers, block)
+        yield _record(kind, record_id, date, headers, block)
         return
     record_id = str(uuid.uuid4())
     for number, at in enumerate(range(0, len(block), segment_bytes), 1):
         part = block[at:at + segment_bytes]
         own = {"WARC-Segment-Number": number}
         if number == 1:
-            yield _record(kind, record_id, headers | own, part)
+            yield _record(kind, record_id, date, headers | own, part)
         else:
             own["WARC-Segment-Origin-ID"] = f"<urn:uuid:{record_id}>"
             if at + segment_bytes >= len(block):
                 own["WARC-Segment-Total-Length"] = len(block)
-            yield _record("continuation", str(uuid.uuid4()), own, part)
+            yield _record("continuation", str(uuid.uuid4()), date, own, part)
 
 
-def write_archives(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES,
+                   captured: datetime | None = None) -> DataFrame:
     """Write ``pages`` (``page_id, url, html``) as compressed WARC files under ``folder``.
 
     Returns the files' names: ``archive``. Of pages whose payloads are equal and
     have 100 bytes or more, the one with the smallest id is a response; the
     others are revisits that refer to it. Shorter payloads are all responses. A
     null html is an empty payload. Rows that repeat the smallest id are all
-    responses, and so are pages whose equals all have null ids.
+    responses, and so are pages whose equals all have null ids. All records bear the
+    time ``captured``, by default that of this call.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("bigint"), "url", "html",
                         F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("n_bytes"))
@@ -111,7 +120,7 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_B
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batches = (b.astype({"page_id": "Int64", "original": "Int64"}) for b in batches)
-        records = (r for b in batches for page in b.itertuples() for r in _segments(page, segment_bytes))
+        records = (r for b in batches for page in b.itertuples() for r in _segments(page, date, segment_bytes))
         for record in records:
             with new_file(folder, ".warc.gz") as (name, out):
                 for record in chain([record], records):
@@ -138,18 +147,20 @@ def _members(file: object) -> Iterator[bytes]:
 
 
 def _parsed(record: bytes) -> tuple:
+    """A record's fields. Header names may be in any case, and lines may go on after white space."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")[1:]
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
     def number(name: str) -> int | None:
         return int(fields[name]) if name in fields else None
 
-    digest = fields.get("WARC-Payload-Digest")
-    return (fields["WARC-Record-ID"], fields["WARC-Type"], number("WARC-Page-ID"),
-            number("WARC-Refers-To-Page"), fields.get("WARC-Target-URI"),
-            digest and digest.removeprefix("sha256:"), fields.get("WARC-Segment-Origin-ID"),
-            number("WARC-Segment-Number"), number("WARC-Segment-Total-Length"),
-            rest[:int(fields["Content-Length"])])
+    digest = fields.get("warc-payload-digest")
+    return (fields["warc-record-id"], fields["warc-type"].lower(), number("warc-page-id"),
+            number("warc-refers-to-page"), fields.get("warc-target-uri"),
+            digest and digest.removeprefix("sha256:"), fields.get("warc-segment-origin-id"),
+            number("warc-segment-number"), number("warc-segment-total-length"),
+            rest[:int(fields["content-length"])])
 
 
 def read_records(archives: DataFrame, folder: str, segmented: bool) -> DataFrame:
@@ -184,7 +195,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     joined. ``complete`` is false, and ``payload`` null, where a segment is missing,
     the joined length is not the stated one, or the chunked framing is broken. A
     revisit has an empty payload of its own; its digest is that of the page it
-    refers to. Records in one piece are not shuffled.
+    refers to. Records in one piece are not shuffled. Records of other types, such as
+    requests, are left out, and pages archived elsewhere have no ids.
     """
     whole = read_records(archives, folder, segmented=False).withColumn("blocks", F.array("block"))
     parts = read_records(archives, folder, segmented=True)
@@ -201,6 +213,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
         (numbered == F.sequence(F.lit(1), F.size("parts"))).alias("gapless"))
     rows = whole.select(*fields, "blocks", F.octet_length("block").cast("bigint").alias("total_length"),
                         F.lit(True).alias("gapless")).union(joined)
+    rows = rows.where(F.col("record_type").isin("response", "revisit") | F.col("record_type").isNull())
 
     def payload(blocks: pd.Series, length: pd.Series, gapless: pd.Series) -> pd.Series:
         out = []
