@@ -296,7 +296,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     is dropped.
     """
     cuts = write_table(repeated_passages(docs).groupBy("row").agg(
-        F.collect_set(F.struct("first_byte", "end_byte")).alias("cuts")), "passage_cuts")
+        F.collect_set(F.struct("first_byte", "end_byte")).alias("passage_cuts")), "passage_cuts")
 
     def cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
         out = []
@@ -314,11 +314,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     marked = docs.withColumn("passage_row", _row_key(docs))
     marked = marked.join(cuts, marked["passage_row"] == cuts["row"], "left")
-    new = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(
-        F.pandas_udf(cut, "string")("text", "cuts"))
-    marked = marked.withColumn("passage_text", new).where("cuts is null or passage_text is not null")
+    new = F.when(F.col("passage_cuts").isNull(), F.col("text")).otherwise(
+        F.pandas_udf(cut, "string")("text", "passage_cuts"))
+    marked = marked.withColumn("passage_text", new).where("passage_cuts is null or passage_text is not null")
     fresh = {"text": F.col("passage_text"),
-             "n_chars": F.when(F.col("cuts").isNull(), F.col("n_chars"))
+             "n_chars": F.when(F.col("passage_cuts").isNull(), F.col("n_chars"))
              .otherwise(F.char_length("passage_text").cast("bigint")) if "n_chars" in docs.columns else None}
     return marked.select(*(fresh[c].alias(c) if c in fresh else docs[c] for c in docs.columns))
 
