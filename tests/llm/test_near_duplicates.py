@@ -67,6 +67,16 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates(empty(spark)).count() == 0
 
 
+def test_null_and_repeated_ids_keep_one_copy_and_all_other_texts(spark):
+    copy, *others = (" ".join(prose(k, 40)) for k in range(5))
+    rows = [(1, copy), (7, copy), (None, copy), (7, others[0]), (None, others[1]), (None, others[2]),
+            (None, others[2] + " end"), (8, others[3]), (None, None), (9, "")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    found = sorted(((r.doc_id, r.text) for r in kept if not (r.text or "").startswith(others[2])), key=str)
+    assert found == sorted([(1, copy), (7, others[0]), (None, others[1]), (8, others[3]), (None, None), (9, "")], key=str)
+    assert len(kept) == len(found) + 1
+
+
 def test_estimate_is_close_and_sketches_merge():
     windows = np.random.default_rng(3).integers(0, 2 ** 64, 3000, dtype=np.uint64)
     left, right = windows[:2400], windows[600:]

@@ -164,14 +164,18 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 else:
                     rows.append((0, None, None, None))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "registers", "bands"])
-            out.insert(0, "doc_id", batch["doc_id"].array)
-            yield out
+            yield pd.concat([batch[["doc_id", "text_key"]], out], axis=1)
 
-    return docs.select("doc_id", "text").mapInPandas(
-        sketch, "doc_id bigint, n_shingles bigint, set_key binary, registers binary, "
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInPandas(
+        sketch, "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, registers binary, "
                 "bands array<bigint>")
 
 
+def _first_row() -> Column:
+    """The row of a group with the smallest id, which is null only if all are, then the smallest text key."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
+
+
 def _estimate(left: pd.Series, right: pd.Series, n_left: pd.Series, n_right: pd.Series) -> pd.Series:
     if left.empty:
         return pd.Series([], dtype=float)
@@ -250,15 +254,16 @@ def _confirmed_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -
     A cluster is compared by one task if its windows fit one block. A larger one
     is dealt into blocks, and each pair of blocks is a task of its own.
     """
-    members = clusters.join(classes.select("set_key", "head_id", "n_shingles"), "set_key")
+    members = clusters.join(classes.select("set_key", "head_id", "head_text", "n_shingles"), "set_key")
     blocks = write_table(members.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_WINDOWS).cast("int").alias("blocks")), "sketch_blocks")
     members = (members.join(blocks, "cluster")
                .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")))
-    texts = docs.select(F.col("doc_id").alias("head_id"), "text")
+    texts = docs.select(F.col("doc_id").alias("head_id"), F.xxhash64("text").alias("head_text"), "text")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
-    dealt = (members.join(texts, members["head_id"].eqNullSafe(texts["head_id"]))
+    dealt = (members.join(texts, members["head_id"].eqNullSafe(texts["head_id"])
+                          & (members["head_text"] == texts["head_text"]))
              .select("cluster", "set_key", "block", "text", F.explode(others).alias("other"))
              .select("cluster", "set_key", "text", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
@@ -277,6 +282,32 @@ def _confirmed_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -
     return dealt.groupBy("cluster", "low", "high").applyInPandas(compare, "node binary, head binary")
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id, group`` of every row; rows without words have no group."""
+    sketches = write_table(_sketches(docs), "sketches")
+    classes = write_table(
+        sketches.where("set_key is not null").groupBy("set_key").agg(
+            _first_row().alias("head"), F.first("n_shingles").alias("n_shingles"),
+            F.first("registers").alias("registers"), F.first("bands").alias("bands"))
+        .withColumns({"head_id": F.col("head.doc_id"), "head_text": F.col("head.text_key")}).drop("head"),
+        "sketch_classes")
+    clusters = write_table(_candidate_groups(classes), "sketch_clusters")
+    links = components(_confirmed_links(docs, classes, clusters), "node", "head")
+    heads = classes.select("set_key", "head_id")
+    linked = links.join(heads, links["node"] == heads["set_key"])
+    smallest = linked.groupBy("component").agg(F.min("head_id").alias("component_id"))
+    grouped = linked.join(smallest, "component").select("set_key", "component", "component_id")
+    named = write_table(
+        heads.join(grouped, "set_key", "left")
+        .select("set_key", F.coalesce("component", "set_key").alias("group"),
+                F.coalesce("component_id", "head_id").alias("component_id")), "sketch_names")
+    rows = sketches.select("doc_id", "text_key", "n_shingles", "set_key")
+    columns = ["doc_id", "text_key", "n_shingles", "component_id", "group"]
+    alone = rows.where("set_key is null").withColumns(
+        {"component_id": F.col("doc_id"), "group": F.lit(None).cast("binary")})
+    return rows.join(named, "set_key").select(*columns).union(alone.select(*columns))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``) with its group of near copies.
 
@@ -293,38 +324,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Equal sets are one class before anything is compared, so a text copied over a
     third of the table costs one row per task.
     """
-    sketches = write_table(_sketches(docs), "sketches")
-    classes = write_table(
-        sketches.where("set_key is not null").groupBy("set_key").agg(
-            F.min("doc_id").alias("head_id"), F.first("n_shingles").alias("n_shingles"),
-            F.first("registers").alias("registers"), F.first("bands").alias("bands")),
-        "sketch_classes")
-    clusters = write_table(_candidate_groups(classes), "sketch_clusters")
-    links = components(_confirmed_links(docs, classes, clusters), "node", "head")
-    heads = classes.select("set_key", "head_id")
-    linked = links.join(heads, links["node"] == heads["set_key"])
-    smallest = linked.groupBy("component").agg(F.min("head_id").alias("component_id"))
-    grouped = linked.join(smallest, "component").select("set_key", "component_id")
-    named = write_table(
-        heads.join(grouped, "set_key", "left")
-        .select("set_key", F.coalesce("component_id", "head_id").alias("component_id")),
-        "sketch_names")
-    rows = sketches.select("doc_id", "n_shingles", "set_key")
-    alone = rows.where("set_key is null").select("doc_id", "n_shingles",
-                                                 F.col("doc_id").alias("component_id"))
-    found = rows.join(named, "set_key").select("doc_id", "n_shingles", "component_id")
-    return found.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return _grouped(docs).select("doc_id", "n_shingles", "component_id").withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near copies: one row of every group of :func:`near_duplicates`.
 
-    Keeps all columns. A group's row is the one with the smallest id; of rows that
-    repeat this id, the first by text.
+    Keeps all columns. A group's row is the one with the smallest id, or any of equal
+    texts if no row has an id. Rows without words are in no group and stay, but for
+    exact repeats.
     """
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    stays = write_table(kept, "kept_documents")
-    rest = docs.join(stays, docs["doc_id"].eqNullSafe(stays["doc_id"]), "left_semi")
+    grouped = write_table(_grouped(docs).select("doc_id", "text_key", "group"), "document_groups")
+    first = grouped.where("group is not null").groupBy("group").agg(_first_row().alias("first"))
+    stays = write_table(first.select("first.doc_id", "first.text_key").union(
+        grouped.where("group is null").select("doc_id", "text_key")).distinct(), "kept_documents")
+    rest = docs.join(stays, docs["doc_id"].eqNullSafe(stays["doc_id"])
+                     & (F.xxhash64(docs["text"]) == stays["text_key"]), "left_semi")
     return rest.dropDuplicates(["doc_id", "text"])
 
 
