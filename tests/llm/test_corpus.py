@@ -47,6 +47,26 @@ def test_passages_with_changed_words_are_found_whole(spark):
         (k, size) for k, (size, _) in enumerate(sizes)]
 
 
+def test_near_copies_are_found_among_texts_with_pieces_of_them(spark):
+    rnd, texts, passages = random.Random(11), [], [prose(700 + k, 100) for k in range(20)]
+    for k, passage in enumerate(passages):
+        for copy in range(2):
+            words = list(passage)
+            if copy:
+                words[33], words[66] = "changed", "words"
+            texts.append(" ".join(prose(800 + 2 * k + copy, 40) + words + prose(900 + 2 * k + copy, 40)))
+    for k in range(100):
+        pieces = []
+        for passage in passages:
+            size = rnd.randint(20, 45)
+            at = rnd.randint(0, 100 - size)
+            pieces += passage[at:at + size] + prose(rnd.randrange(10 ** 9), 30)
+        texts.append(" ".join(pieces))
+    found = repeated_passages(frame(spark, texts)).collect()
+    pairs = {frozenset((r.doc_id, r.first_doc_id)) for r in found if r.n_words >= 95}
+    assert pairs >= {frozenset((2 * k, 2 * k + 1)) for k in range(20)}
+
+
 def test_texts_that_share_more_than_the_first_of_them_has(spark):
     core, left, right = prose(301, 30), prose(302, 20), prose(303, 20)
     own = [prose(310 + k, 40) for k in range(14)]

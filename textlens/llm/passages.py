@@ -1,15 +1,18 @@
 """Passages that occur in several places, found by paragraph MinHash and cut but once.
 
-Repeated passages rarely begin and end with a line, so every run of 21 words is a
-paragraph here. Its MinHash is the smallest hash of its ``SEED_WORDS`` word runs,
-and neighbouring paragraphs mostly have the same one, its seed. Two texts that
-share 21 words in a row share a seed, and a passage of at least 50 words that is
-75 % alike in both has so many unchanged words in a row.
+Repeated passages rarely begin and end with a line, so paragraphs are cut where the
+words themselves say so. Of every ten neighbouring runs of ``SEED_WORDS`` words, the
+one with the smallest hash is a seed, so two texts that share 21 words in a row
+share a seed. A paragraph is the ``PARAGRAPH_WORDS`` words that begin, or end, with
+a seed that occurs twice or more. Every passage of 50 words holds one.
+
+The MinHashes of a paragraph's words form several bands. Paragraphs that share a
+band are compared on their full texts, and matching neighbours make up a passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens.llm.components import components
-from textlens.llm.hashing import long_windows_of, windows_of, words_of
+from textlens.llm.hashing import long_windows_of, mix, windows_of, words_of
 from textlens.session import write_table
 from textlens.sources.tables import read_table
 
@@ -26,9 +29,16 @@ MIN_SIMILARITY_PERCENT = 75
 #: Shorter repeats, such as set phrases and licence lines, are left alone.
 MIN_PASSAGE_WORDS = 50
 SEED_WORDS, SPACING = 12, 10
+PARAGRAPH_WORDS = MIN_PASSAGE_WORDS - SPACING + 1
+#: Paragraphs with one changed word share a band with probability 0.99 or more.
+BANDS, BAND_HASHES = 4, 4
 #: Words that either text may have between two equal runs of one passage.
 MAX_GAP_WORDS = 32
 
+_FACTORS = mix(np.arange(1, BANDS * BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+#: Places whose paragraphs are hashed at once.
+BLOCK_PLACES = 4096
+
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     """The least or greatest of every ``size`` neighbouring values."""
@@ -48,6 +58,30 @@ def seed_starts(windows: np.ndarray) -> np.ndarray:
     return np.flatnonzero(highest == windows)
 
 
+def band_keys(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys of the paragraphs that begin or end with the seeds at ``starts``.
+
+    Returns the keys and the start of the seed that each belongs to. Equal keys mean
+    equal seeds on the same side, and most likely similar words in the rest.
+    """
+    rest = np.arange(PARAGRAPH_WORDS - SEED_WORDS)
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    seeds = windows_of(words, SEED_WORDS)
+    for side, shift in enumerate((SEED_WORDS, -len(rest))):
+        whole = starts[(starts + shift >= 0) & (starts + shift + len(rest) <= len(words))]
+        for at in range(0, len(whole), BLOCK_PLACES):
+            own = whole[at:at + BLOCK_PLACES]
+            others = words[(own + shift)[:, None] + rest]
+            least = np.stack([(others * factor).min(axis=1) for factor in _FACTORS])
+            for band in range(BANDS):
+                key = seeds[own] + np.uint64(2 * band + side)
+                for hashes in least[band * BAND_HASHES:(band + 1) * BAND_HASHES]:
+                    key = mix(key) + hashes
+                keys.append(mix(key))
+                owners.append(own)
+    return np.concatenate(keys), np.concatenate(owners)
+
+
 def _equal_run(left: np.ndarray, right: np.ndarray) -> int:
     """How many values two arrays share from the start."""
     size, done = min(len(left), len(right)), 0
@@ -175,53 +209,70 @@ def _text_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words_of((text or "").encode("utf-8", "replace").lower())
 
 
-def _colliding(rows: DataFrame) -> DataFrame:
-    """Pairs of places with the same seed: ``row, start, head, head_start``.
+def _seeds(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for row, text in zip(batch["row"], batch["text"]):
+        words = _text_words(text)[0]
+        if len(words) >= MIN_PASSAGE_WORDS:
+            windows = windows_of(words, SEED_WORDS)
+            starts = seed_starts(windows)
+            yield row, windows[starts], starts
+
 
-    The head is the seed's first place in order of ``row``. Places of one batch
-    that share a seed are paired at once and only the first goes on, so a
-    passage in a third of all texts costs one shuffled row per batch.
+def _bands(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for row, text, starts in zip(batch["row"], batch["text"], batch["starts"]):
+        yield row, *band_keys(_text_words(text)[0], np.sort(np.asarray(starts, dtype=np.int64)))
+
+
+def _colliding(rows: DataFrame, keys_of: Callable[[pd.DataFrame], Iterator[tuple]]) -> DataFrame:
+    """Pairs of places with the same key: ``row, start, head, head_start``.
+
+    ``keys_of`` gives the row, keys and places of each text of a batch. The head is
+    the key's first place in order of ``row``. Places of one batch that share a key
+    are paired at once and only the first goes on, so a passage in a third of all
+    texts costs one shuffled row per batch.
     """
-    names = ["seed", "row", "start", "head", "head_start"]
+    names = ["key", "row", "start", "head", "head_start"]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for row, text in zip(batch["row"], batch["text"]):
-                words = _text_words(text)[0]
-                if len(words) >= MIN_PASSAGE_WORDS:
-                    windows = windows_of(words, SEED_WORDS)
-                    starts = seed_starts(windows)
-                    parts.append((windows[starts].view(np.int64), np.full(len(starts), row), starts))
-            if not parts:
+            parts = [(keys.view(np.int64), np.full(len(keys), row), starts) for row, keys, starts in keys_of(batch)]
+            if not sum(len(keys) for keys, _, _ in parts):
                 continue
-            seed, row, start = (np.concatenate(p) for p in zip(*parts))
-            order = np.lexsort((start, row, seed))
-            seed, row, start = seed[order], row[order], start[order]
-            first = np.concatenate(([True], seed[1:] != seed[:-1]))
+            key, row, start = (np.concatenate(p) for p in zip(*parts))
+            order = np.lexsort((start, row, key))
+            key, row, start = key[order], row[order], start[order]
+            first = np.concatenate(([True], key[1:] != key[:-1]))
             head = np.flatnonzero(first)[np.cumsum(first) - 1]
-            found = pd.DataFrame({"seed": seed, "row": row, "start": start})
+            found = pd.DataFrame({"key": key, "row": row, "start": start})
             found["head"] = pd.array(row[head], "Int64")
             found["head_start"] = pd.array(start[head], "Int64")
             found.loc[first, ["head", "head_start"]] = pd.NA
-            found.loc[~first, "seed"] = found["row"]
-            yield found[names]
+            found.loc[~first, "key"] = found["row"]
+            yield pd.concat([found[first], found[~first].drop_duplicates()])[names]
 
-    found = rows.mapInPandas(find, "seed bigint, row bigint, start int, head bigint, head_start int")
+    found = rows.mapInPandas(find, "key bigint, row bigint, start int, head bigint, head_start int")
     place = F.struct("row", "start")
-    head = F.min(F.when(F.col("head").isNull(), place)).over(Window.partitionBy("seed"))
+    head = F.min(F.when(F.col("head").isNull(), place)).over(Window.partitionBy("key"))
     return (found.withColumn("met", head)
             .select("row", "start", F.coalesce("head", "met.row").alias("head"),
                     F.coalesce("head_start", "met.start").alias("head_start"))
             .where("row <> head or start <> head_start"))
 
 
+def _alike_paragraphs(rows: DataFrame) -> DataFrame:
+    """Pairs of places whose paragraphs share a band: ``row, start, head, head_start``."""
+    repeated = write_table(_colliding(rows, _seeds), "passage_seeds")
+    places = repeated.select("row", "start").union(repeated.select("head", "head_start")).distinct()
+    places = places.groupBy("row").agg(F.collect_list("start").alias("starts"))
+    return _colliding(rows.join(places, "row"), _bands)
+
+
 def _row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
 def _confirmed(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Passages confirmed on the words of both texts, and the open windows beside them.
+    """Passages confirmed on the words of both texts, and open windows where none was.
 
     ``places`` has pairs of seeds as :func:`_colliding` returns them. A passage
     has ``first_byte`` to ``n_words``; an open window has ``window`` and ``start``.
@@ -240,9 +291,11 @@ def _confirmed(rows: DataFrame, places: DataFrame) -> DataFrame:
                 words, first, end = _text_words(r.text)
                 others = words if r.row == r.head else _text_words(r.head_text)[0]
                 places = [(p["start"], p["head_start"]) for p in r.places]
+                found = shared_spans(words, others, places)
                 out += [(r.row, r.head, r.doc_id, r.first_doc_id, first[a], end[b - 1], b - a, None, None)
-                        for a, b in shared_spans(words, others, places)]
-                for a, b in outer_places(words, others, places):
+                        for a, b in found]
+                apart = [p for p in places if not any(a <= p[0] < b for a, b in found)]
+                for a, b in outer_places(words, others, apart):
                     beside.update((r.row, *w) for w in open_windows(words, others, a, b))
                     beside.update((r.head, *w) for w in open_windows(others, words, b, a))
             out += [(row, None, None, None, None, None, None, window, at) for row, window, at in beside]
@@ -264,15 +317,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     names the cluster of documents that repeated passages connect.
 
     A passage may differ in a few words, as long as its five-word windows are 75 %
-    alike. Seeds are compared with their first place only. Texts that share 50 words
-    which this first one lacks are then found by those very words.
+    alike. Paragraphs are compared with the first one of each band. Where that holds
+    only a piece of the passage, texts that share 50 words are found by those very words.
 
     A passage repeated within one document is found as well. Null and short texts
     have no passages. Null ids are allowed. Rows that repeat both id and text
     count as one document.
     """
     rows = docs.select(_row_key(docs).alias("row"), "doc_id", "text")
-    found = _confirmed(rows, _colliding(rows.select("row", "text")))
+    found = _confirmed(rows, _alike_paragraphs(rows.select("row", "text")))
     windows = found.where("window is not null").select("window", "row", "start").distinct()
     heads = write_table(
         windows.groupBy("window").agg(F.min(F.struct("row", "start")).alias("first"), F.count("*").alias("n"))
