@@ -30,8 +30,9 @@ MIN_SIMILARITY_PERCENT = 75
 MIN_PASSAGE_WORDS = 50
 SEED_WORDS, SPACING = 12, 10
 PARAGRAPH_WORDS = MIN_PASSAGE_WORDS - SPACING + 1
-#: Paragraphs with one changed word share a band with probability 0.99 or more.
-BANDS, BAND_HASHES = 4, 4
+#: Paragraphs with one changed word share a band with probability 0.96, and a passage
+#: of 50 words has three or four of them.
+BANDS, BAND_HASHES = 2, 3
 #: Words that either text may have between two equal runs of one passage.
 MAX_GAP_WORDS = 32
 
@@ -248,7 +249,9 @@ def _colliding(rows: DataFrame, keys_of: Callable[[pd.DataFrame], Iterator[tuple
             found["head_start"] = pd.array(start[head], "Int64")
             found.loc[first, ["head", "head_start"]] = pd.NA
             found.loc[~first, "key"] = found["row"]
-            yield pd.concat([found[first], found[~first].drop_duplicates()])[names]
+            found = pd.concat([found[first], found[~first].drop_duplicates()])[names]
+            # Rows of one text side by side compress better in the shuffle.
+            yield found.sort_values("row", kind="stable")
 
     found = rows.mapInPandas(find, "key bigint, row bigint, start int, head bigint, head_start int")
     place = F.struct("row", "start")
@@ -261,9 +264,10 @@ def _colliding(rows: DataFrame, keys_of: Callable[[pd.DataFrame], Iterator[tuple
 
 def _alike_paragraphs(rows: DataFrame) -> DataFrame:
     """Pairs of places whose paragraphs share a band: ``row, start, head, head_start``."""
-    repeated = write_table(_colliding(rows, _seeds), "passage_seeds")
-    places = repeated.select("row", "start").union(repeated.select("head", "head_start")).distinct()
-    places = places.groupBy("row").agg(F.collect_list("start").alias("starts"))
+    ends = F.array(F.struct("row", "start"),
+                   F.struct(F.col("head").alias("row"), F.col("head_start").alias("start")))
+    places = write_table(_colliding(rows, _seeds).select(F.inline(ends)).groupBy("row").agg(
+        F.collect_set("start").alias("starts")), "passage_seeds")
     return _colliding(rows.join(places, "row"), _bands)
 
 
