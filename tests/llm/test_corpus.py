@@ -6,7 +6,7 @@ import random
 import re
 
 from tests.llm.rows import SCHEMA, empty, odd_documents, prose
-from textlens.llm.licenses import find_licenses
+from textlens.llm.licenses import MIN_TEMPLATE_SHARE, TEMPLATES, find_licenses, telling_words
 from textlens.llm.mixing import fit_rates, mix_documents, mixing_rates
 from textlens.llm.passages import remove_repeated_passages, repeated_passages
 from textlens.llm.quality import judge_quality, keep_good_texts
@@ -145,6 +145,16 @@ def test_licences_are_found_and_other_lines_left(spark):
     assert find_licenses(empty(spark)).count() == 0
 
 
+def test_confirmable_notices_hold_a_telling_word():
+    telling, rnd = telling_words(), random.Random(3)
+    for template in sum(TEMPLATES.values(), []):
+        own = sorted(set(re.findall(r"[a-z0-9]+", template.lower())))
+        fewest = min(n for n in range(1, len(own) + 1) if n / len(own) >= MIN_TEMPLATE_SHARE)
+        for _ in range(200):
+            part = " ".join(rnd.sample(own, fewest))
+            assert any(word in part for word in telling), (template, part)
+
+
 def test_wrapped_licence_notices_are_found(spark):
     notices = {
         "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -59,6 +60,10 @@ MIN_TEMPLATE_SHARE = 0.7
 #: Words that keep a paragraph out of the examples of the unknown class.
 LICENCE_WORDS = r"(?i)licen[cs]e|copyright|rights reserved|public domain|redistribut|cc[ -]?by|permission"
 
+#: Common words of the templates, which tell little of a licence.
+COMMON_WORDS = ["and", "any", "as", "available", "be", "by", "following", "for", "general", "in", "is", "of",
+                "or", "source", "that", "the", "this", "to", "under", "use", "version", "with", "without", "work"]
+
 BREAKS = "\t\r\n\x0b\x0c" + string.punctuation
 
 
@@ -67,6 +72,30 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.translate(text, BREAKS, " " * len(BREAKS))), " "), "")
 
 
+def telling_words() -> list[str]:
+    """Words of which every paragraph that a template can confirm holds at least one.
+
+    A paragraph may lack some of a template's words. One more than that cannot all be
+    missing; these are the longest ones that are not common.
+    """
+    telling = set()
+    for template in sum(TEMPLATES.values(), []):
+        own = set(template.translate(str.maketrans(BREAKS, " " * len(BREAKS))).lower().split())
+        spare = max(n for n in range(len(own)) if (len(own) - n) / len(own) >= MIN_TEMPLATE_SHARE)
+        telling.update(sorted(own, key=lambda word: (word in COMMON_WORDS, -len(word), word))[:spare + 1])
+    return sorted(telling)
+
+
+def _may_match(text: Column) -> Column:
+    """Whether a text has one of the :func:`telling_words`; long ones also count within others."""
+    words = telling_words()
+    short = "|".join(word for word in words if len(word) < 4)
+    long = [word for word in words if len(word) >= 4]
+    long = [word for word in long if not any(other in word for other in long if other != word)]
+    found = [F.contains(F.lower(text), F.lit(word)) for word in long]
+    return reduce(Column.__or__, found, F.lower(text).rlike(f"(^|[^a-z0-9])({short})([^a-z0-9]|$)"))
+
+
 def _terms(words: Column) -> Column:
     """Single words and pairs of neighbours."""
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
@@ -139,7 +168,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     counted = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
-    paragraphs = paragraphs_of(docs)
+    # Neither filter loses a notice: without these words, no template confirms one.
+    paragraphs = paragraphs_of(docs.where(_may_match(F.col("text")))).where(_may_match(F.col("text")))
     examples = write_table(_examples(spark, docs).withColumn("terms", _terms(F.col("words"))),
                            "licence_examples")
     # One task holds the bounded examples, so that a step of the fit is a single short job.
