@@ -164,17 +164,17 @@ def shared_spans(words: np.ndarray, others: np.ndarray, places: list[tuple[int,
     return sorted(spans)
 
 
-def open_windows(words: np.ndarray, others: np.ndarray, at: int, other: int) -> list[tuple[int, int]]:
+def open_windows(words: np.ndarray, others: np.ndarray, at: int, other: int) -> tuple[np.ndarray, np.ndarray]:
     """Runs of 50 words around a seed of ``words`` that ``others`` lacks at its own.
 
-    Returns the hash and first word of each. A third text may share such a run.
+    Returns their hashes and first words. A third text may share such a run.
     """
     around = MIN_PASSAGE_WORDS - SEED_WORDS
     first, last = max(at - around, 0), min(at, len(words) - MIN_PASSAGE_WORDS)
     mine = words[first:at + MIN_PASSAGE_WORDS]
     its = others[max(other - around, 0):other + MIN_PASSAGE_WORDS]
     if last < first or np.array_equal(mine, its):
-        return []
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     starts = np.arange(first, last + 1)
     end, other_end = at + SEED_WORDS, other + SEED_WORDS
     if np.array_equal(words[at:end], others[other:other_end]):
@@ -184,7 +184,7 @@ def open_windows(words: np.ndarray, others: np.ndarray, at: int, other: int) ->
     else:
         is_open = np.ones(len(starts), dtype=bool)
     keys = long_windows_of(words[first:last + MIN_PASSAGE_WORDS], MIN_PASSAGE_WORDS).view(np.int64)
-    return list(zip(keys[is_open].tolist(), starts[is_open].tolist()))
+    return keys[is_open], starts[is_open]
 
 
 def outer_places(words: np.ndarray, others: np.ndarray, places: list[tuple[int, int]]) -> list[tuple]:
@@ -262,13 +262,22 @@ def _colliding(rows: DataFrame, keys_of: Callable[[pd.DataFrame], Iterator[tuple
             .where("row <> head or start <> head_start"))
 
 
+def _texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``row`` is wanted.
+
+    The wanted keys are written first. Spark then knows their size and, while that is
+    small, broadcasts them, so that other texts are never shuffled.
+    """
+    return rows.join(write_table(wanted.distinct(), "passage_texts"), "row", "left_semi")
+
+
 def _alike_paragraphs(rows: DataFrame) -> DataFrame:
     """Pairs of places whose paragraphs share a band: ``row, start, head, head_start``."""
     ends = F.array(F.struct("row", "start"),
                    F.struct(F.col("head").alias("row"), F.col("head_start").alias("start")))
     places = write_table(_colliding(rows, _seeds).select(F.inline(ends)).groupBy("row").agg(
         F.collect_set("start").alias("starts")), "passage_seeds")
-    return _colliding(rows.join(places, "row"), _bands)
+    return _colliding(_texts_of(rows, places.select("row")).join(places, "row"), _bands)
 
 
 def _row_key(docs: DataFrame) -> Column:
@@ -281,31 +290,37 @@ def _confirmed(rows: DataFrame, places: DataFrame) -> DataFrame:
     ``places`` has pairs of seeds as :func:`_colliding` returns them. A passage
     has ``first_byte`` to ``n_words``; an open window has ``window`` and ``start``.
     """
-    pairs = write_table(places.groupBy("row", "head").agg(
-        F.collect_set(F.struct("start", "head_start")).alias("places")), "passage_pairs")
-    heads = rows.select(F.col("row").alias("head"), F.col("doc_id").alias("first_doc_id"),
-                        F.col("text").alias("head_text"))
+    # Both word numbers of a place share one integer: arrays of those reach Python as they are.
+    place = F.shiftleft(F.col("start").cast("bigint"), 32).bitwiseOR(F.col("head_start").cast("bigint"))
+    pairs = write_table(places.groupBy("row", "head").agg(F.collect_set(place).alias("places")), "passage_pairs")
+    heads = _texts_of(rows, pairs.select(F.col("head").alias("row"))).select(
+        F.col("row").alias("head"), F.col("doc_id").alias("first_doc_id"), F.col("text").alias("head_text"))
     ids = ["row", "head", "doc_id", "first_doc_id"]
     spans, windows = ["first_byte", "end_byte", "n_words"], ["window", "start"]
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out, beside = [], set()
+            out, beside = [], []
             for r in batch.astype({"doc_id": "Int64", "first_doc_id": "Int64"}).itertuples():
                 words, first, end = _text_words(r.text)
                 others = words if r.row == r.head else _text_words(r.head_text)[0]
-                places = [(p["start"], p["head_start"]) for p in r.places]
+                start, head_start = np.divmod(np.asarray(r.places, dtype=np.int64), 1 << 32)
+                places = list(zip(start.tolist(), head_start.tolist()))
                 found = shared_spans(words, others, places)
                 out += [(r.row, r.head, r.doc_id, r.first_doc_id, first[a], end[b - 1], b - a, None, None)
                         for a, b in found]
                 apart = [p for p in places if not any(a <= p[0] < b for a, b in found)]
                 for a, b in outer_places(words, others, apart):
-                    beside.update((r.row, *w) for w in open_windows(words, others, a, b))
-                    beside.update((r.head, *w) for w in open_windows(others, words, b, a))
-            out += [(row, None, None, None, None, None, None, window, at) for row, window, at in beside]
+                    beside.append((r.row, *open_windows(words, others, a, b)))
+                    beside.append((r.head, *open_windows(others, words, b, a)))
             yield pd.DataFrame(out, columns=ids + spans + windows, dtype=object)
+            if beside:
+                row, window, at = zip(*beside)
+                near = pd.DataFrame({"row": np.repeat(row, [len(w) for w in window]),
+                                     "window": np.concatenate(window), "start": np.concatenate(at)})
+                yield near.drop_duplicates().reindex(columns=ids + spans + windows).astype("Int64")
 
-    texts = pairs.join(rows, "row").join(heads, "head")
+    texts = pairs.join(_texts_of(rows, pairs.select("row")), "row").join(heads, "head")
     schema = ", ".join(f"{name} bigint" for name in ids + spans + windows)
     return write_table(texts.mapInPandas(confirm, schema).distinct(), "passage_places")
 
