@@ -32,6 +32,12 @@ NOISE_WORDS = (
     "couldn", "wouldn", "shouldn", "amp", "rt", "http", "gon", "wan", "url", "quot",
 )
 
+# Words that turn the sentiment of the next one round, besides all that end in n't.
+NEGATIONS = (
+    "not", "no", "never", "without", "cannot", "dont", "didnt", "cant", "wont", "isnt", "wasnt",
+    "arent", "werent",
+)
+
 MIN_WORD_LENGTH = 3
 MIN_POST_WORDS = 5
 
@@ -79,6 +85,12 @@ def word_matches(clean: Column | str) -> Column:
     return F.regexp_extract_all(_as_col(clean), F.lit(WORD_PATTERN), 0)
 
 
+def is_negation(word: Column | str) -> Column:
+    """Whether a word of cleaned text negates the one after it."""
+    w = _as_col(word)
+    return w.isin(*NEGATIONS) | w.endswith("n't")
+
+
 def is_countable_word(word: Column | str, min_length: int = MIN_WORD_LENGTH) -> Column:
     """Letters only and at least ``min_length`` of them."""
     w = _as_col(word)

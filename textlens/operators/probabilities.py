@@ -17,15 +17,19 @@ ODDS_STEPS = 64
 EDGE_STEP = 1_000_000
 
 
+def _labelled(probabilities: DataFrame, scored: DataFrame) -> DataFrame:
+    rows = (probabilities.where(F.col("probability").between(0.0, 1.0))
+            .dropDuplicates(["post_id", "model", "class"]))
+    return rows.join(scored.select("post_id", "model", "label"), ["post_id", "model"])
+
+
 def judged(probabilities: DataFrame, scored: DataFrame) -> DataFrame:
     """``model, class, probability, is_class``, one row per post, model and class.
 
     ``scored`` has one labelled row per post and model. Probabilities without such
     a row, or that are null, NaN or outside 0 to 1, are dropped.
     """
-    rows = (probabilities.where(F.col("probability").between(0.0, 1.0))
-            .dropDuplicates(["post_id", "model", "class"]))
-    return (rows.join(scored.select("post_id", "model", "label"), ["post_id", "model"])
+    return (_labelled(probabilities, scored)
             .select("model", "class", "probability",
                     (F.col("label") == F.col("class")).cast("int").alias("is_class")))
 
@@ -84,3 +88,24 @@ def roc_curve(rows: DataFrame) -> DataFrame:
         "model", "class", F.col("probability").alias("threshold"), "true_positives", "false_positives",
         F.try_divide("true_positives", "all_pos").alias("sensitivity"),
         F.try_divide("false_positives", "all_neg").alias("false_positive_rate"), "auc")
+
+
+def suspect_labels(probabilities: DataFrame, scored: DataFrame) -> DataFrame:
+    """Posts whose label a model doubts, with the class it suggests instead.
+
+    A class's threshold is its mean probability over the posts labelled with it. A post
+    is suspect if another class is more probable than its label and reaches its own
+    threshold. The most probable such class is suggested, ties going to the first by
+    name. Posts without a probability for their own label are left out.
+    """
+    rows = _labelled(probabilities, scored)
+    own = F.col("class") == F.col("label")
+    thresholds = rows.where(own).groupBy("model", "class").agg(F.avg("probability").alias("threshold"))
+    other = ~own & (F.col("probability") >= F.col("threshold") - 1e-9)
+    best = F.min(F.when(other, F.struct((-F.col("probability")).alias("negative"), "class", "threshold")))
+    posts = rows.join(thresholds, ["model", "class"], "left").groupBy("model", "post_id", "label").agg(
+        best.alias("best"), F.max(F.when(own, F.col("probability"))).alias("label_probability"))
+    return (posts.withColumn("suggested_probability", -F.col("best.negative"))
+            .where("suggested_probability > label_probability")
+            .select("model", "post_id", "label", F.col("best.class").alias("suggested"), "suggested_probability",
+                    "label_probability", F.col("best.threshold").alias("threshold")))

@@ -9,9 +9,13 @@ broadcasts them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.functions.stats import chi_square_upper_tail
 from textlens.functions.text import BAND_EDGES, BAND_LABELS, score_band_index, score_band_label
 from textlens.operators.joins import join_null_safe
 from textlens.session import write_table
@@ -130,3 +134,39 @@ def band_counts(df: DataFrame, value: str, by: str = "label", edges=BAND_EDGES,
     counts = df.groupBy(by, idx.alias("band_index")).agg(F.count(F.lit(1)).alias("posts"))
     return counts.select(by, "band_index", score_band_label("band_index", labels).alias("band"),
                          "posts")
+
+
+def predictor_tests(features: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """Does a predictor differ between labels? A Kruskal-Wallis rank test for each.
+
+    Returns ``predictor, posts, effect, statistic, df, p_value``. ``effect`` is the
+    share of the ranks' variance that lies between labels. It is null, like what
+    follows from it, with one label or one value. Posts without a label take no part.
+
+    Posts are first counted by predictor, value and label; ranks come from those counts,
+    so no task orders all posts.
+    """
+    values = features.where("label is not null").select("label", *[F.col(p).cast("double").alias(p) for p in predictors])
+    counts = write_table(values.unpivot(["label"], list(predictors), "predictor", "value")
+                         .groupBy("predictor", "value", "label").agg(F.count("*").alias("n")), "value_counts")
+    whole = Window.partitionBy("predictor")
+    below = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    # Ranks are counted from their middle, (N + 1) / 2.
+    ranks = (counts.groupBy("predictor", "value").agg(F.sum("n").alias("same"))
+             .withColumn("posts", F.sum("same").over(whole))
+             .withColumn("rank", F.coalesce(F.sum("same").over(below), F.lit(0)) + (F.col("same") - F.col("posts")) / 2))
+    by_label = counts.join(ranks, ["predictor", "value"]).groupBy("predictor", "posts", "label").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("rank")).alias("sum"),
+        F.sum(F.col("n") * F.col("rank") * F.col("rank")).alias("squares"))
+    tests = by_label.groupBy("predictor", "posts").agg(
+        (F.count("*") - 1).cast("int").alias("df"),
+        F.try_divide(F.sum(F.col("sum") * F.col("sum") / F.col("n")), F.sum("squares")).alias("ratio"))
+    tests = tests.withColumn("effect", F.when(F.col("df") > 0, F.col("ratio")))
+
+    @F.pandas_udf("double")
+    def upper_tail(statistic: pd.Series, df: pd.Series) -> pd.Series:
+        return pd.Series([None if pd.isna(x) else chi_square_upper_tail(x, k) for x, k in zip(statistic, df)], dtype=float)
+
+    statistic = (F.col("posts") - 1) * F.col("effect")
+    return tests.select("predictor", "posts", "effect", statistic.alias("statistic"), "df",
+                        F.when(statistic.isNotNull(), upper_tail(statistic, F.col("df"))).alias("p_value"))

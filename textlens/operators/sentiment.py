@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlens.functions.text import NOISE_WORDS, is_countable_word, signed_log, word_matches
+from textlens.functions.text import NOISE_WORDS, is_countable_word, is_negation, signed_log, word_matches
 
 # Emotion categories of the emotion lexicon, in output order.
 EMOTIONS = ("anger", "anticipation", "disgust", "fear", "joy", "negative", "positive",
@@ -175,3 +175,28 @@ def word_contributions(tokens: DataFrame, word_scores: DataFrame, k: int = 10) -
     rank = F.rank().over(Window.partitionBy("label").orderBy(F.desc(F.abs("contribution"))))
     return (weighed.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
             .select("label", "word", "value", "n", "contribution", "rank"))
+
+
+def negation_effect(clean: DataFrame, stop_words: DataFrame, word_scores: DataFrame) -> DataFrame:
+    """Each label's mean sentiment as it is, and with negated words counted in reverse.
+
+    A scored word is negated if the word just before it in its post is a negation,
+    whether or not that word would itself be counted. Returns ``label, posts,
+    scored_words, negated_words, mean_afinn, mean_adjusted``; a null label is a group.
+    """
+    counted = word_scores.where(is_countable_word("word") & ~F.col("word").isin(*NOISE_WORDS))
+    lexicon = (counted.join(stop_words.select("word").distinct(), "word", "left_anti")
+               .groupBy("word").agg(F.sum(F.col("value").cast("bigint")).alias("value")))
+    words = word_matches("text")
+    # The words before are one longer, so each post ends in one row without a word.
+    steps = F.zip_with(F.concat(F.array(F.lit("")), words), words,
+                       lambda before, word: F.struct(word.alias("word"), is_negation(before).alias("negated")))
+    scored = clean.select("label", F.inline(steps)).join(lexicon, "word", "left")
+    value = F.coalesce("value", F.lit(0))
+    sums = scored.groupBy("label").agg(
+        F.count_if(F.col("word").isNull()).alias("posts"), F.count("value").alias("scored_words"),
+        F.count_if(F.col("value").isNotNull() & F.col("negated")).alias("negated_words"),
+        F.sum(value).alias("total"), F.sum(F.when(F.col("negated"), -value).otherwise(value)).alias("adjusted"))
+    return sums.select("label", "posts", "scored_words", "negated_words",
+                       (F.col("total") / F.col("posts")).alias("mean_afinn"),
+                       (F.col("adjusted") / F.col("posts")).alias("mean_adjusted"))

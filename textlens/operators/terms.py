@@ -121,3 +121,33 @@ def word_cloud_terms(tokens: DataFrame, max_words: int = 80, min_freq: int = 3,
     return placed.where(F.col("position") <= max_words).select(
         "label", term, F.col("n").cast("bigint").alias("n"),
         F.col("position").cast("int"))
+
+
+def label_contrasts(tokens: DataFrame, k: int = 10, term: str = "word") -> DataFrame:
+    """For each pair of labels, the ``k`` terms that lean most clearly to each side.
+
+    ``z`` is the log odds ratio of a term between ``label_a`` and ``label_b``, each cell
+    raised by a half, over its standard error. Ties at the cut are kept; null labels
+    take no part. Counts are written first, so all pairs share one pass over the posts.
+    """
+    counts = write_table(term_counts_by(tokens.where("label is not null"), ["label"], term), "group_term_counts")
+    totals = write_table(counts.groupBy("label").agg(F.sum("n").alias("total")), "group_totals")
+    a = totals.select(F.col("label").alias("label_a"), F.col("total").alias("total_a"))
+    b = totals.select(F.col("label").alias("label_b"), F.col("total").alias("total_b"))
+    # One row per pair of labels, as many as the report has sections.
+    pairs = a.join(b, F.col("label_a") < F.col("label_b"))
+    sides = pairs.withColumn("label", F.explode(F.array("label_a", "label_b")))
+
+    def uses(side: str):
+        return F.sum(F.when(F.col("label") == F.col(side), F.col("n")).otherwise(0))
+
+    keys = ["label_a", "label_b", "total_a", "total_b", term]
+    both = counts.join(sides, "label").groupBy(*keys).agg(uses("label_a").alias("n_a"), uses("label_b").alias("n_b"))
+    cells = [F.col("n_a") + 0.5, F.col("total_a") - F.col("n_a") + 0.5,
+             F.col("n_b") + 0.5, F.col("total_b") - F.col("n_b") + 0.5]
+    z = (F.log(cells[0] / cells[1]) - F.log(cells[2] / cells[3])) / F.sqrt(sum(1 / c for c in cells))
+    leaning = both.withColumn("z", z).where("z <> 0").withColumn(
+        "leans_to", F.when(F.col("z") > 0, F.col("label_a")).otherwise(F.col("label_b")))
+    rank = F.rank().over(Window.partitionBy("label_a", "label_b", "leans_to").orderBy(F.desc(F.abs("z"))))
+    return (leaning.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+            .select("label_a", "label_b", term, "leans_to", "n_a", "n_b", "z", "rank"))

@@ -67,6 +67,12 @@ def calibration_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return probabilities.calibration(_judged(spark, data_dir))
 
 
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A worklist for relabelling: posts of which a model is confident otherwise."""
+    return probabilities.suspect_labels(read_class_probabilities(spark, data_dir),
+                                        ops.distinct_scored(read_scored_posts(spark, data_dir)))
+
+
 def roc_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve of each class against the rest, per model."""
     return probabilities.roc_curve(_judged(spark, data_dir))
@@ -169,3 +175,14 @@ SELECT model, class, threshold, tp::BIGINT AS true_positives, fp::BIGINT AS fals
        tp / nullif(p, 0) AS sensitivity, fp / nullif(n, 0) AS false_positive_rate,
        sum(pos * (n - fp + neg / 2)) OVER (PARTITION BY model, class) / nullif(p * n, 0) AS auc
 FROM c"""
+
+SUSPECT_LABELS_SQL = """
+WITH scored AS (SELECT DISTINCT ON (model, post_id) model, post_id, label FROM scored_posts WHERE label IS NOT NULL),
+r AS (SELECT model, post_id, label, class, probability FROM (SELECT DISTINCT * FROM class_probabilities)
+      JOIN scored USING (model, post_id) WHERE probability BETWEEN 0 AND 1 AND NOT isnan(probability)),
+t AS (SELECT model, class, avg(probability) AS threshold FROM r WHERE class = label GROUP BY ALL)
+SELECT r.model, r.post_id, r.label, r.class AS suggested, r.probability AS suggested_probability,
+       o.probability AS label_probability, threshold
+FROM r JOIN t USING (model, class) JOIN r o ON o.model = r.model AND o.post_id = r.post_id AND o.class = r.label
+WHERE r.probability > o.probability AND r.probability >= threshold - 1e-9
+QUALIFY row_number() OVER (PARTITION BY r.model, r.post_id ORDER BY r.probability DESC, r.class) = 1"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textlens.functions.text import NEGATIONS
 from textlens.operators import profiles
 from textlens.operators import sentiment as ops
 from textlens.operators import text as text_ops
@@ -84,6 +85,17 @@ def sentiment_word_contributions(spark: SparkSession, data_dir: str) -> DataFram
     return ops.word_contributions(_tokens(spark, data_dir), read_word_scores(spark, data_dir))
 
 
+def negation_effect_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each label's mean sentiment owes to negated words, as in "not happy"."""
+    return ops.negation_effect(text_ops.clean_posts(read_posts(spark, data_dir)), read_stop_words(spark, data_dir),
+                               read_word_scores(spark, data_dir))
+
+
+def predictor_tests_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the classifiers' sixteen predictors tell labels apart, and how well."""
+    return profiles.predictor_tests(_features(spark, data_dir), ops.PREDICTORS)
+
+
 def mean_afinn_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.mean_by_label(_features(spark, data_dir), "afinn_score",
                                   "mean_afinn")
@@ -273,3 +285,13 @@ c AS (SELECT label, word, value::INTEGER AS value, count(*) AS n, value * count(
       FROM tokens JOIN word_scores USING (word) GROUP BY label, word, value)
 SELECT *, rank() OVER (PARTITION BY label ORDER BY abs(contribution) DESC)::INTEGER AS rank
 FROM c QUALIFY rank <= 10"""
+
+NEGATION_EFFECT_BY_LABEL_SQL = f"""WITH {TOKENS_CTE_SQL},
+before AS (SELECT post_id, position + 1 AS position, word IN {NEGATIONS} OR word LIKE '%n''t' AS negated FROM all_words),
+s AS (SELECT post_id, sum(value) AS total, count(*) AS scored, count(*) FILTER (WHERE negated) AS negated,
+             sum(CASE WHEN negated THEN -value ELSE value END) AS adjusted
+      FROM tokens JOIN word_scores USING (word) LEFT JOIN before USING (post_id, position) GROUP BY post_id)
+SELECT label, count(*) AS posts, coalesce(sum(scored), 0)::BIGINT AS scored_words,
+       coalesce(sum(negated), 0)::BIGINT AS negated_words,
+       avg(coalesce(total, 0))::DOUBLE AS mean_afinn, avg(coalesce(adjusted, 0))::DOUBLE AS mean_adjusted
+FROM clean LEFT JOIN s USING (post_id) GROUP BY label"""

@@ -43,6 +43,11 @@ def distinctive_words_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.distinctive_terms(tokens(spark, data_dir), DISTINCTIVE_K, "word")
 
 
+def label_pair_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words tell two labels apart, such as depression and anxiety?"""
+    return ops.label_contrasts(tokens(spark, data_dir), DISTINCTIVE_K)
+
+
 def distinctive_words(spark: SparkSession, data_dir: str, table: str, id_col: str, text_col: str,
                       label_col: str) -> DataFrame:
     """The distinctive-words report on any table of labelled texts."""
@@ -172,3 +177,21 @@ placed AS (SELECT label, word, n,
                   row_number() OVER (PARTITION BY label ORDER BY n DESC, word)::INTEGER AS position
            FROM kept)
 SELECT * FROM placed WHERE position <= 80"""
+
+LABEL_PAIR_CONTRAST_SQL = f"""WITH {TOKENS_CTE_SQL},
+c AS (SELECT label, word, count(*) AS n FROM tokens WHERE label IS NOT NULL GROUP BY ALL),
+t AS (SELECT label, sum(n) AS total FROM c GROUP BY label),
+p AS (SELECT a.label AS label_a, b.label AS label_b, a.total AS ta, b.total AS tb
+      FROM t a JOIN t b ON a.label < b.label),
+u AS (SELECT p.*, w.word, coalesce(ca.n, 0) AS n_a, coalesce(cb.n, 0) AS n_b
+      FROM p CROSS JOIN (SELECT DISTINCT word FROM c) w
+      LEFT JOIN c ca ON ca.label = label_a AND ca.word = w.word
+      LEFT JOIN c cb ON cb.label = label_b AND cb.word = w.word
+      WHERE ca.n IS NOT NULL OR cb.n IS NOT NULL),
+z AS (SELECT *, (ln((n_a + 0.5::DOUBLE) / (ta - n_a + 0.5::DOUBLE)) - ln((n_b + 0.5::DOUBLE) / (tb - n_b + 0.5::DOUBLE)))
+             / sqrt(1 / (n_a + 0.5::DOUBLE) + 1 / (ta - n_a + 0.5::DOUBLE)
+                    + 1 / (n_b + 0.5::DOUBLE) + 1 / (tb - n_b + 0.5::DOUBLE)) AS z FROM u),
+l AS (SELECT *, CASE WHEN z > 0 THEN label_a ELSE label_b END AS leans_to FROM z WHERE z <> 0)
+SELECT label_a, label_b, word, leans_to, n_a, n_b, z,
+       rank() OVER (PARTITION BY label_a, label_b, leans_to ORDER BY abs(z) DESC)::INTEGER AS rank
+FROM l QUALIFY rank <= 10"""
