@@ -42,3 +42,11 @@ def test_round_trip_keeps_text(spark):
 def test_blanks_before_a_final_newline_stay(spark, tmp_path):
     (tmp_path / "posts.csv").write_text('"",statement,status\n1,"  hello  \n",Normal\n')
     assert read_posts_csv(spark, str(tmp_path)).first()["statement"] == "hello  \n"
+
+
+def test_export_starts_new_files(spark, tmp_path):
+    posts = spark.range(25).selectExpr("id AS post_id", "concat('line\n', id) AS statement", "'x' AS status").coalesce(1)
+    write_posts_csv(posts, str(tmp_path / "export"), posts_per_file=10)
+    assert len(list((tmp_path / "export").glob("*.csv"))) == 3
+    assert {tuple(r) for r in read_posts_csv(spark, str(tmp_path / "export")).collect()} == {
+        (i, f"line\n{i}", "x") for i in range(25)}

@@ -24,6 +24,8 @@ POSTS_CSV_SCHEMA = T.StructType([
 
 # Values read as missing once trimmed.
 MISSING_VALUES = ("", "NA")
+#: An export starts a new file after so many posts, as each file is read by one task.
+POSTS_PER_FILE = 100_000
 _EDGE_BLANKS = r"\A[ \t]+|[ \t]+\z"
 
 
@@ -52,13 +54,14 @@ def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
                       _clean_field(F.col("status")).alias("status"))
 
 
-def write_posts_csv(posts: DataFrame, path: str) -> None:
+def write_posts_csv(posts: DataFrame, path: str, posts_per_file: int = POSTS_PER_FILE) -> None:
     """Write ``post_id, statement, status`` as a headed CSV export whose first
     column has no name: quotes doubled, null and empty values as empty fields,
-    white space kept."""
+    white space kept. No file holds more than ``posts_per_file`` posts."""
     (posts.select(F.col("post_id").alias(""), "statement", "status")
      .write.mode("errorifexists")
      .option("header", True)
+     .option("maxRecordsPerFile", posts_per_file)
      .option("quote", '"')
      .option("escape", '"')
      .option("nullValue", "")
