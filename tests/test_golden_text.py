@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from textlens.functions.text import strip_mentions_hashtags
+from textlens.functions.text import keep_letters, strip_mentions_hashtags, word_count
 from textlens.operators import profiles, sentiment, terms, text
 
 STOP = ["a", "again", "and", "is", "it", "the", "what", "with"]
@@ -166,3 +166,11 @@ def test_one_pass_mentions_and_tags_equal_two_passes(spark):
     two = F.regexp_replace(F.regexp_replace("s", r"(?U)@\w+", " "), r"(?U)#\w+", " ")
     rows = df.select(two.alias("two"), strip_mentions_hashtags("s").alias("one")).collect()
     assert [r.one for r in rows] == [r.two for r in rows]
+
+
+def test_gaps_between_words_take_one_pass(spark):
+    texts = {"a  b": "a b", " a\t\nb\u00a0": "a b", "a-b": "a b", "a - 'b'": "a 'b'", "a\tb c": "a b c", "é1": "", "\U0001f600a": "a"}
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select("text", keep_letters("text").alias("clean"))
+    found = {r.text: (r.clean, r.n) for r in df.withColumn("n", word_count("clean")).collect()}
+    assert found == {text: (clean, len(clean.split())) for text, clean in texts.items()}
+    assert str(keep_letters("text")).count("regexp_replace") == 1
