@@ -8,7 +8,7 @@ import re
 from tests.llm.rows import SCHEMA, empty, odd_documents, prose
 from textlens.llm.licenses import MIN_TEMPLATE_SHARE, TEMPLATES, find_licenses, telling_words
 from textlens.llm.mixing import fit_rates, mix_documents, mixing_rates
-from textlens.llm.passages import remove_repeated_passages, repeated_passages
+from textlens.llm.passages import _texts_of, remove_repeated_passages, repeated_passages
 from textlens.llm.quality import judge_quality, keep_good_texts
 from textlens.llm.sharding import shard_documents
 
@@ -80,6 +80,22 @@ def test_texts_that_share_more_than_the_first_of_them_has(spark):
     assert all(50 <= r.n_words <= 54 for r in found)
 
 
+def test_unwanted_texts_are_left_out_before_a_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("xxhash64(id) as row", "id as doc_id", "cast(id as string) as text")
+    wanted = rows.where("doc_id % 5 = 0").select("row")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if too many texts were wanted to send their keys everywhere
+    try:
+        kept = _texts_of(rows, wanted)
+        found = {r.doc_id for r in kept.collect()}
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert found >= set(range(0, 20_000, 5)) and len(found) < 7_000
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_text_statistics_match_a_plain_count(spark):
     texts = ["a b c d e " * 3 + "f", "one\ntwo\none\n\n \none", "x" * 5, " ".join(["and"] * 40),
              "#1 $2 é ü\n" * 4, " ".join(prose(3, 80))]

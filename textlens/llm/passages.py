@@ -39,6 +39,8 @@ MAX_GAP_WORDS = 32
 _FACTORS = mix(np.arange(1, BANDS * BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 #: Places whose paragraphs are hashed at once.
 BLOCK_PLACES = 4096
+#: Most slots of 64 bits that tell which texts are wanted; they take some 30 MB.
+MAX_SLOTS = 1 << 20
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -263,12 +265,17 @@ def _colliding(rows: DataFrame, keys_of: Callable[[pd.DataFrame], Iterator[tuple
 
 
 def _texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``row`` is wanted.
+    """The ``rows`` whose ``row`` is in the written table ``wanted``, and about an eighth of the others.
 
-    The wanted keys are written first. Spark then knows their size and, while that is
-    small, broadcasts them, so that other texts are never shuffled.
+    A join on ``row`` drops the rest. Every wanted key sets one of some eight bits that it
+    has on average. Only these bits are broadcast, so most texts that no join needs are
+    never shuffled, however many are wanted.
     """
-    return rows.join(write_table(wanted.distinct(), "passage_texts"), "row", "left_semi")
+    slots = F.lit(max(1, min(MAX_SLOTS, wanted.count() // 8)))
+    slot, bit = F.pmod(F.shiftright("row", 6), slots), F.expr("shiftleft(1L, cast(row & 63 as int))")
+    bits = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    return (rows.join(F.broadcast(bits), slot == F.col("slot"))
+            .where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns))
 
 
 def _alike_paragraphs(rows: DataFrame) -> DataFrame:
